@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over views named
+after the raw tables.  The tests compare the Spark jobs with these."""
+
+ORACLES: dict[str, str] = {}
