@@ -454,3 +454,30 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_sku_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return analytics.hot_sku_balance(t.movements, t.causes)
+
+# ---------------------------------------------------------------- quarantines and gaps
+
+
+def quarantined_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements the clean ledger leaves out, one per movement_id, with the reason."""
+    return ingest.quarantined_movements(Tables(spark, data_dir).movements)
+
+
+def quarantined_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing fetches whose body is not a JSON array."""
+    return pages.quarantine_pages(Tables(spark, data_dir).shop_pages)
+
+
+def listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl: products announced in the headers against products parsed."""
+    return pages.listing_gaps(Tables(spark, data_dir).shop_pages)
+
+
+def failed_create_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items of accepted create replies that the shop did not create."""
+    return replies.failed_items(Tables(spark, data_dir).create_replies)
+
+
+def quarantined_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create replies that failed or whose body does not parse."""
+    return replies.quarantine_replies(Tables(spark, data_dir).create_replies)
