@@ -61,17 +61,17 @@ def new_products(movements: DataFrame, causes: DataFrame, articles: DataFrame, m
     article_id when a SKU has several) and an opening stock that also counts
     blank-flag causes.  SKUs without an article keep null attributes.
 
-    The ledger is narrowed to unpublished SKUs by a semi join before it is summed;
-    the SKU set is distinct and small next to the ledger.
+    The ledger is summed per SKU first (map-side combined, so a heavy SKU is folded
+    before the shuffle); only the per-SKU sums meet the mirror and the articles.
     """
-    todo = unpublished_skus(movements, mirror, year)
-    ledger = movements.where(F.col("year") == F.lit(year)).join(todo, "sku", "left_semi")
-    qty = initial_stock(ledger, causes, year, unique)
+    qty = initial_stock(movements, causes, year, unique)
+    published = mirror.select("sku").where(F.col("sku").isNotNull()).distinct()
     first_article = (articles.where(F.col("sku").isNotNull())
                      .groupBy("sku")
                      .agg(F.min_by(F.struct("name", "description", "tags_raw", "net_price"), "article_id").alias("a"))
                      .select("sku", "a.*"))
-    return (qty.join(first_article, "sku", "left")
+    return (qty.join(published, "sku", "left_anti")
+            .join(first_article, "sku", "left")
             .select("sku", "name", "description", "tags_raw", "net_price",
                     F.col("qty").cast(schemas.SUM_QTY).alias("qty")))
 

@@ -73,15 +73,24 @@ def filter_stock_movements(movements: DataFrame, causes: DataFrame, unique: bool
 def counted_movements(movements: DataFrame, causes: DataFrame, year: int | None = DEFAULT_YEAR,
                       unique: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Stock-affecting movements of one year (all years when ``year`` is None) with
-    ``signed_qty``; one row per movement_id.  ``columns`` narrows the ledger columns
-    carried along (``movement_id``, ``cause`` and ``qty`` are always kept)."""
+    ``signed_qty``; one row per movement_id.
+
+    With ``columns`` the result is narrowed to ``movement_id``, those columns and
+    ``signed_qty``.  The cause filter is a broadcast join applied *before* replay
+    removal (copies share their cause), so rows of causes that do not count are
+    dropped map-side and never shuffled.
+    """
     m = movements if year is None else scan_ledger_year(movements, year)
-    if columns is not None:
-        m = m.select(*dict.fromkeys(["movement_id", "cause", "qty", *columns]))
-    m = m if unique else unique_movements(m)
     codes = causes.where(counts_for_stock(F.col("flags"))).select("cause", "flags")
-    return (m.join(F.broadcast(codes), on="cause", how="inner")
-             .withColumn("signed_qty", (F.col("qty") * stock_sign(F.col("flags"))).cast("decimal(29,3)")))
+    signed = (F.col("qty") * stock_sign(F.col("flags"))).cast("decimal(29,3)").alias("signed_qty")
+    if columns is None:
+        out = m.join(F.broadcast(codes), on="cause", how="inner").select(*m.columns, "flags", signed)
+    else:
+        keep = [c for c in dict.fromkeys(columns) if c != "movement_id"]
+        out = (m.select("movement_id", "cause", "qty", *[c for c in keep if c not in ("cause", "qty")])
+               .join(F.broadcast(codes), on="cause", how="inner")
+               .select("movement_id", *keep, signed))
+    return out if unique else out.distinct()
 
 
 def stock_balance(movements: DataFrame, causes: DataFrame, year: int = DEFAULT_YEAR,
@@ -107,11 +116,11 @@ def initial_stock(movements: DataFrame, causes: DataFrame, year: int = DEFAULT_Y
     """Opening stock for new products: the signed sum without the stock filter, so
     causes with a blank or missing fourth flag add stock.  Unknown causes and null
     flags contribute nothing; the sum is null when nothing contributes."""
-    m = scan_ledger_year(movements, year).where(F.col("sku").isNotNull())
-    m = m if unique else unique_movements(m, ["sku", "cause", "qty"])
-    return (with_flags(m, causes)
-            .groupBy("sku")
-            .agg(F.sum(F.col("qty") * stock_sign(F.col("flags"))).cast(schemas.SUM_QTY).alias("qty")))
+    m = scan_ledger_year(movements, year).where(F.col("sku").isNotNull()).select("movement_id", "sku", "cause", "qty")
+    signed = with_flags(m, causes).select(
+        "movement_id", "sku", (F.col("qty") * stock_sign(F.col("flags"))).alias("signed_qty"))
+    signed = signed if unique else signed.distinct()
+    return signed.groupBy("sku").agg(F.sum("signed_qty").cast(schemas.SUM_QTY).alias("qty"))
 
 
 def filter_sku_list(movements: DataFrame, skus: Iterable[str]) -> DataFrame:
@@ -156,11 +165,12 @@ def sort_by_sku(balances: DataFrame) -> DataFrame:
 
 def anti_unpublished(movements: DataFrame, mirror: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Year's movements (copies kept) whose non-null SKU has no mirror row."""
+    year_rows = scan_ledger_year(movements, year).where(F.col("sku").isNotNull())
     published = mirror.select("sku").where(F.col("sku").isNotNull()).distinct()
-    return (scan_ledger_year(movements, year)
-            .where(F.col("sku").isNotNull())
-            .join(published, on="sku", how="left_anti")
-            .select(*LEDGER_COLUMNS))
+    # the set of unpublished SKUs is small next to the mirror, so the planner can
+    # broadcast it; the ledger is then filtered without shuffling it by SKU
+    todo = year_rows.select("sku").distinct().join(published, on="sku", how="left_anti")
+    return year_rows.join(todo, on="sku", how="left_semi").select(*LEDGER_COLUMNS)
 
 
 def running_window(*keys: str) -> Window:

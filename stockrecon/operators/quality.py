@@ -50,10 +50,11 @@ def orphan_movements(movements: DataFrame, articles: DataFrame, year: int = DEFA
     m = scan_ledger_year(movements, year).where(F.col("sku").isNotNull())
     m = m if unique else unique_movements(m, ["sku", "qty", "moved_at"])
     skus = articles.select("sku").where(F.col("sku").isNotNull()).distinct()
-    orphans = (m.join(skus, "sku", "left_anti")
-               .groupBy("sku")
+    # summed per SKU first, so only one row per SKU meets the articles
+    orphans = (m.groupBy("sku")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("qty").cast(schemas.SUM_QTY).alias("qty"),
-                    F.min("moved_at").alias("first_at"), F.max("moved_at").alias("last_at")))
+                    F.min("moved_at").alias("first_at"), F.max("moved_at").alias("last_at"))
+               .join(skus, "sku", "left_anti"))
     near = skus.groupBy(near_key(F.col("sku")).alias("norm")).agg(F.min("sku").alias("near_sku"))
     return (orphans.withColumn("norm", near_key(F.col("sku")))
             .join(near, "norm", "left")
