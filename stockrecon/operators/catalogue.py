@@ -48,13 +48,6 @@ def stock_catalogue(movements: DataFrame, causes: DataFrame, articles: DataFrame
                     "ean", F.col("qty").cast(schemas.SUM_QTY).alias("qty")))
 
 
-def unpublished_skus(movements: DataFrame, mirror: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Distinct non-null SKUs that moved in the year and have no mirror row."""
-    moved = movements.where((F.col("year") == F.lit(year)) & F.col("sku").isNotNull()).select("sku").distinct()
-    published = mirror.select("sku").where(F.col("sku").isNotNull()).distinct()
-    return moved.join(published, "sku", "left_anti")
-
-
 def new_products(movements: DataFrame, causes: DataFrame, articles: DataFrame, mirror: DataFrame,
                  year: int = DEFAULT_YEAR, unique: bool = False) -> DataFrame:
     """SKUs that moved in the year without a mirror row, with article data (lowest
@@ -65,12 +58,15 @@ def new_products(movements: DataFrame, causes: DataFrame, articles: DataFrame, m
     before the shuffle); only the per-SKU sums meet the mirror and the articles.
     """
     qty = initial_stock(movements, causes, year, unique)
-    published = mirror.select("sku").where(F.col("sku").isNotNull()).distinct()
+    # an outer join and a null test, so the anti join is applied to per-SKU sums; as a
+    # plain anti join the optimizer moves it below the aggregation onto ledger rows
+    published = (mirror.select("sku").where(F.col("sku").isNotNull()).distinct()
+                 .withColumn("_published", F.lit(True)))
     first_article = (articles.where(F.col("sku").isNotNull())
                      .groupBy("sku")
                      .agg(F.min_by(F.struct("name", "description", "tags_raw", "net_price"), "article_id").alias("a"))
                      .select("sku", "a.*"))
-    return (qty.join(published, "sku", "left_anti")
+    return (qty.join(published, "sku", "left").where(F.col("_published").isNull())
             .join(first_article, "sku", "left")
             .select("sku", "name", "description", "tags_raw", "net_price",
                     F.col("qty").cast(schemas.SUM_QTY).alias("qty")))

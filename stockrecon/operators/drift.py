@@ -21,8 +21,13 @@ def known_skus(articles: DataFrame) -> DataFrame:
 
 def article_balances(movements: DataFrame, causes: DataFrame, articles: DataFrame,
                      year: int = DEFAULT_YEAR, unique: bool = False) -> DataFrame:
-    """Stock balances of SKUs that name an article exactly."""
-    return stock_balance(movements, causes, year, unique).join(known_skus(articles), "sku", "left_semi")
+    """Stock balances of SKUs that name an article exactly.
+
+    An inner join with the distinct article SKUs, not a semi join: the optimizer
+    would push a semi join below the aggregation onto raw ledger rows, which means a
+    full ledger shuffle by SKU whenever the article list is too large to broadcast.
+    """
+    return stock_balance(movements, causes, year, unique).join(known_skus(articles), "sku", "inner")
 
 
 def stock_changes(balances: DataFrame, mirror: DataFrame, include_unset: bool = False) -> DataFrame:
@@ -48,7 +53,10 @@ def stock_drift(movements: DataFrame, causes: DataFrame, articles: DataFrame, mi
                 year: int = DEFAULT_YEAR, include_unset: bool = False, unique: bool = False) -> DataFrame:
     """Mirror rows whose published quantity differs from the year's ledger balance:
     ``(shop_id, sku, old_qty, new_qty)``."""
-    return stock_changes(article_balances(movements, causes, articles, year, unique), mirror, include_unset)
+    # restricting the mirror (not the balances) to article SKUs keeps the ledger
+    # aggregation free of joins; a mirror row meets a balance only when both SKUs match
+    published = mirror.join(known_skus(articles), "sku", "left_semi")
+    return stock_changes(stock_balance(movements, causes, year, unique), published, include_unset)
 
 
 def price_drift(articles: DataFrame, mirror: DataFrame, vat_percent=DEFAULT_VAT_PERCENT,

@@ -166,10 +166,13 @@ def sort_by_sku(balances: DataFrame) -> DataFrame:
 def anti_unpublished(movements: DataFrame, mirror: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Year's movements (copies kept) whose non-null SKU has no mirror row."""
     year_rows = scan_ledger_year(movements, year).where(F.col("sku").isNotNull())
-    published = mirror.select("sku").where(F.col("sku").isNotNull()).distinct()
+    published = (mirror.select("sku").where(F.col("sku").isNotNull()).distinct()
+                 .withColumn("_published", F.lit(True)))
     # the set of unpublished SKUs is small next to the mirror, so the planner can
-    # broadcast it; the ledger is then filtered without shuffling it by SKU
-    todo = year_rows.select("sku").distinct().join(published, on="sku", how="left_anti")
+    # broadcast it; the ledger is then filtered without shuffling it by SKU.  The
+    # outer join keeps the mirror lookup on distinct SKUs, not on ledger rows.
+    todo = (year_rows.select("sku").distinct().join(published, on="sku", how="left")
+            .where(F.col("_published").isNull()).select("sku"))
     return year_rows.join(todo, on="sku", how="left_semi").select(*LEDGER_COLUMNS)
 
 

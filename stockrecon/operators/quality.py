@@ -26,7 +26,7 @@ def negative_stock(movements: DataFrame, causes: DataFrame, articles: DataFrame,
             .groupBy("sku")
             .agg(F.sum("signed_qty").cast(schemas.SUM_QTY).alias("qty"), F.count(F.lit(1)).alias("n_moves"))
             .where(F.col("qty") < 0)
-            .join(skus, "sku", "left_semi"))
+            .join(skus, "sku", "inner"))  # inner, so it stays above the aggregation
 
 
 def unknown_cause_movements(movements: DataFrame, causes: DataFrame, unique: bool = False) -> DataFrame:
@@ -50,11 +50,13 @@ def orphan_movements(movements: DataFrame, articles: DataFrame, year: int = DEFA
     m = scan_ledger_year(movements, year).where(F.col("sku").isNotNull())
     m = m if unique else unique_movements(m, ["sku", "qty", "moved_at"])
     skus = articles.select("sku").where(F.col("sku").isNotNull()).distinct()
-    # summed per SKU first, so only one row per SKU meets the articles
+    # summed per SKU first, so only one row per SKU meets the articles (an outer join
+    # and a null test: a plain anti join would be moved below the aggregation)
+    marked = skus.withColumn("_known", F.lit(True))
     orphans = (m.groupBy("sku")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("qty").cast(schemas.SUM_QTY).alias("qty"),
                     F.min("moved_at").alias("first_at"), F.max("moved_at").alias("last_at"))
-               .join(skus, "sku", "left_anti"))
+               .join(marked, "sku", "left").where(F.col("_known").isNull()).drop("_known"))
     near = skus.groupBy(near_key(F.col("sku")).alias("norm")).agg(F.min("sku").alias("near_sku"))
     return (orphans.withColumn("norm", near_key(F.col("sku")))
             .join(near, "norm", "left")
