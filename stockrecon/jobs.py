@@ -481,3 +481,41 @@ def failed_create_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create replies that failed or whose body does not parse."""
     return replies.quarantine_replies(Tables(spark, data_dir).create_replies)
+
+# ---------------------------------------------------------------- joins of the pipelines
+
+
+def join_ledger_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year's movements with their article's data."""
+    t = Tables(spark, data_dir)
+    return ledger.join_ledger_articles(t.movements, t.articles)
+
+
+def join_ledger_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year's movements with their cause's flags."""
+    t = Tables(spark, data_dir)
+    return ledger.join_ledger_causes(t.movements, t.causes)
+
+
+def join_article_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles with each of their barcodes."""
+    t = Tables(spark, data_dir)
+    return catalogue.join_article_barcodes(t.articles, t.barcodes)
+
+
+def join_stock_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year's SKU balances beside the published quantities."""
+    t = Tables(spark, data_dir)
+    return drift.join_stock_mirror(ledger.stock_balance(t.movements, t.causes), t.mirror)
+
+
+def join_articles_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror rows with the article of the same SKU."""
+    t = Tables(spark, data_dir)
+    return drift.join_articles_mirror(t.articles, t.mirror)
+
+
+def join_posts_meta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop entities with their attributes."""
+    t = Tables(spark, data_dir)
+    return shop.join_posts_meta(t.posts, t.postmeta)

@@ -80,3 +80,9 @@ def project_draft_product(products: DataFrame) -> DataFrame:
         F.col("qty").cast(schemas.SUM_QTY).alias("stock_quantity"),
         F.lit(True).alias("manage_stock"),
         split_tags(F.col("tags_raw")).alias("tags"))
+
+
+def join_article_barcodes(articles: DataFrame, barcodes: DataFrame) -> DataFrame:
+    """Each article with each of its barcodes (one row per pair; none gives one row
+    with a null barcode).  Sums must not run over this join; see ``article_barcodes``."""
+    return articles.select("article_id", "sku").join(barcodes.select("article_id", "ean"), "article_id", "left")

@@ -99,3 +99,17 @@ def drift_summary(stock: DataFrame, price: DataFrame) -> DataFrame:
         ).select(F.lit(kind).alias("kind"), "n", "linked", "abs_change", "max_abs_change")
     return summarise(stock, "stock", "old_qty", "new_qty").unionByName(
         summarise(price, "price", "old_price", "new_price"))
+
+
+def join_stock_mirror(balances: DataFrame, mirror: DataFrame) -> DataFrame:
+    """Each SKU balance beside every mirror row of that SKU (published state next to
+    the ledger's); balances without a mirror row keep null mirror columns."""
+    m = mirror.select("sku", "shop_id", F.col("qty").alias("published_qty"))
+    return balances.join(m, "sku", "left").select("sku", "shop_id", F.col("qty").alias("ledger_qty"), "published_qty")
+
+
+def join_articles_mirror(articles: DataFrame, mirror: DataFrame) -> DataFrame:
+    """Every mirror row with the article of the same SKU (several articles give
+    several rows; none gives null article columns)."""
+    a = articles.select("sku", "article_id", "net_price")
+    return mirror.join(a, "sku", "left").select("shop_id", "sku", "qty", "price", "article_id", "net_price")

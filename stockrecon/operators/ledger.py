@@ -179,3 +179,16 @@ def anti_unpublished(movements: DataFrame, mirror: DataFrame, year: int = DEFAUL
 def running_window(*keys: str) -> Window:
     return Window.partitionBy(*keys).orderBy("moved_at", "movement_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+
+
+def join_ledger_articles(movements: DataFrame, articles: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Year's movements (one per movement_id) with the data of the article whose SKU
+    matches exactly; movements without an article keep null article columns."""
+    m = unique_movements(scan_ledger_year(movements, year))
+    a = articles.select("sku", "article_id", "name", "unit", "net_price")
+    return m.join(a, "sku", "left").select(*LEDGER_COLUMNS, "article_id", "name", "unit", "net_price")
+
+
+def join_ledger_causes(movements: DataFrame, causes: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Year's movements (one per movement_id) with their cause's flags (broadcast)."""
+    return with_flags(unique_movements(scan_ledger_year(movements, year)), causes).select(*LEDGER_COLUMNS, "flags")

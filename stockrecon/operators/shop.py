@@ -86,3 +86,10 @@ def shop_duplicate_skus(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
               .where(F.col("n") >= 2)
               .select(F.lit("sku").alias("kind"), F.col("sku").alias("value"), "n", "sku"))
     return by_id.unionByName(by_sku)
+
+
+def join_posts_meta(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
+    """Every shop entity with each of its attributes (entities without attributes
+    keep one row with null attribute columns)."""
+    return posts.select("shop_id", "post_type", "post_status").join(
+        postmeta.select("shop_id", "meta_id", "meta_key", "meta_value"), "shop_id", "left")
