@@ -150,7 +150,9 @@ def published_price_mismatch(mirror: DataFrame, posts: DataFrame, postmeta: Data
          .join(attrs, "shop_id", "left"))
 
     def bad(text):
-        value = F.trim(text).try_cast("decimal(38,6)")
+        # wide scale, so that a stored value with more decimals than the mirror
+        # keeps them and compares unequal instead of being rounded into a match
+        value = F.trim(text).try_cast("decimal(38,18)")
         return text.isNull() | value.isNull() | (value != F.col("price"))
     return (m.where(bad(F.col("regular_price")) | bad(F.col("price_attr")))
             .select("shop_id", "sku", F.col("price").alias("mirror_price"), "regular_price",

@@ -6,7 +6,7 @@ x AS (SELECT m.shop_id, m.sku, m.price AS mirror_price,
       FROM mirror m WHERE m.shop_id IS NOT NULL AND m.price IS NOT NULL
         AND m.shop_id IN (SELECT shop_id FROM posts WHERE post_type = 'product'))
 SELECT * FROM x
-WHERE regular_price IS NULL OR TRY_CAST(trim(regular_price) AS DECIMAL(38,6)) IS NULL
-   OR TRY_CAST(trim(regular_price) AS DECIMAL(38,6)) <> mirror_price
-   OR price IS NULL OR TRY_CAST(trim(price) AS DECIMAL(38,6)) IS NULL
-   OR TRY_CAST(trim(price) AS DECIMAL(38,6)) <> mirror_price
+WHERE regular_price IS NULL OR TRY_CAST(trim(regular_price) AS DECIMAL(38,18)) IS NULL
+   OR TRY_CAST(trim(regular_price) AS DECIMAL(38,18)) <> mirror_price
+   OR price IS NULL OR TRY_CAST(trim(price) AS DECIMAL(38,18)) IS NULL
+   OR TRY_CAST(trim(price) AS DECIMAL(38,18)) <> mirror_price
