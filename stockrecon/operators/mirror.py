@@ -102,10 +102,14 @@ def postmeta_set_price(postmeta: DataFrame, price_changes: DataFrame, value: str
     """Writes prices into existing ``_regular_price`` and ``_price`` attributes of
     changed ids; no attribute is inserted.  Several changes for an id: the highest."""
     c = _one_per_id(price_changes, value)
-    hit = F.col("new_value").isNotNull() & F.col("meta_key").isin(PRICE_KEYS)
-    return (postmeta.join(c, "shop_id", "left")
-            .select("meta_id", "shop_id", "meta_key",
-                    F.when(hit, decimal_text(F.col("new_value"))).otherwise(F.col("meta_value")).alias("meta_value")))
+    is_price = F.coalesce(F.col("meta_key").isin(PRICE_KEYS), F.lit(False))
+    # only price attributes meet the change set; every other attribute passes through
+    # without taking part in the join
+    prices = (postmeta.where(is_price).join(c, "shop_id", "left")
+              .select("meta_id", "shop_id", "meta_key",
+                      F.coalesce(decimal_text(F.col("new_value")), F.col("meta_value")).alias("meta_value")))
+    others = postmeta.where(~is_price).select("meta_id", "shop_id", "meta_key", "meta_value")
+    return others.unionByName(prices)
 
 
 def mirror_bulk_load(mirror: DataFrame, listed: DataFrame) -> DataFrame:

@@ -60,7 +60,11 @@ def run_ingest_movements(spark: SparkSession, raw: DataFrame, ledger_dir: str) -
     clean = clean_movements(raw)
     bad = quarantined_movements(raw)
     if _exists(spark, ledger_path):
-        seen = spark.read.schema(schemas.MOVEMENTS).parquet(ledger_path).select("year", "movement_id")
+        # copies of a movement share its year, so only the ledger partitions of the
+        # extract's years can hold them (a handful of values, read as a list)
+        years = [r[0] for r in raw.select("year").distinct().collect() if r[0] is not None]
+        seen = (spark.read.schema(schemas.MOVEMENTS).parquet(ledger_path)
+                .where(F.col("year").isin(years)).select("year", "movement_id"))
         clean = clean.join(seen, ["year", "movement_id"], "left_anti")
     if _exists(spark, quarantine_path):
         seen_bad = spark.read.parquet(quarantine_path).select("movement_id")
