@@ -1,0 +1,29 @@
+"""Size-checked broadcasting of lookup tables.
+
+A broadcast copies a table to every executor, so it is only safe for a table whose
+size is known to be small.  Code tables such as ``causes`` are small by nature, but
+nothing in the data forbids a large one; ``broadcast_if_small`` counts at most
+``max_rows + 1`` rows of the table (a bounded, cheap job over a lookup table) and
+adds the broadcast hint only when the table fits.  Beyond the bound the table is
+returned unhinted and the join is planned by size: a sort-merge join, with adaptive
+execution splitting skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# rows of a lookup table that may be copied to every executor; a cause code row is
+# two short strings, so this bound keeps a broadcast in the low megabytes
+BROADCAST_MAX_ROWS = 200_000
+
+
+def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads no more than one row past it."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else as is."""
+    return F.broadcast(df) if fits(df, max_rows) else df

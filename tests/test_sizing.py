@@ -1,0 +1,29 @@
+"""Size-checked broadcast of lookup tables."""
+
+from stockrecon.operators.sizing import broadcast_if_small, fits
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fits_counts_at_most_one_row_past_the_bound(spark):
+    df = spark.range(10)
+    assert fits(df, 10)
+    assert not fits(df, 9)
+    assert fits(spark.range(0), 0)
+
+
+def test_small_table_is_broadcast_and_large_one_is_not(spark):
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = spark.range(5).withColumnRenamed("id", "k")
+        hinted = big.join(broadcast_if_small(small, 10), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        unhinted = big.join(broadcast_if_small(small, 4), "k")
+        assert "BroadcastHashJoin" not in _plan(unhinted)
+        # both plans return the same rows
+        assert sorted(r.k for r in hinted.collect()) == sorted(r.k for r in unhinted.collect()) == list(range(5))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
