@@ -23,10 +23,22 @@ def test_batches_are_bounded_and_cover_every_row(spark):
 
 
 def test_batches_beyond_any_fixed_ceiling(spark):
-    rows = spark.range(0, 25000).select(F.col("id").alias("k"))
-    out = outbox.assign_batches(rows, ["k"], 1000, n_buckets=3)
+    rows = spark.range(0, 25000, numPartitions=3).select(F.col("id").alias("k"))
+    out = outbox.assign_batches(rows, ["k"], 1000)
     counts = [r["count"] for r in out.groupBy("batch").count().collect()]
-    assert sum(counts) == 25000 and max(counts) <= 1000
+    assert sum(counts) == 25000 and max(counts) <= 1000 and len(counts) == 25
+
+
+def test_repeated_rows_fill_batches_evenly(spark):
+    # one key repeated 5,000 times beside a few distinct rows, spread over 7 partitions
+    hot = spark.range(0, 5000).select(F.lit("HOT").alias("k"))
+    rest = spark.range(0, 37).select(F.col("id").cast("string").alias("k"))
+    rows = hot.unionByName(rest).repartition(7)
+    out = outbox.assign_batches(rows, ["k"], 100)
+    counts = {r["batch"]: r["count"] for r in out.groupBy("batch").count().collect()}
+    assert sorted(counts) == list(range(51))
+    assert sum(counts.values()) == 5037 and max(counts.values()) == 100
+    assert out.where(F.col("k") == "HOT").count() == 5000
 
 
 def test_create_bodies(spark):

@@ -42,11 +42,12 @@ def test_balance_ignores_order_partitioning_and_replays(spark, moves, parts, rnd
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(min_value=0, max_value=3000), st.integers(min_value=1, max_value=700),
-       st.one_of(st.none(), st.integers(min_value=1, max_value=9)))
-def test_every_row_in_one_bounded_batch(spark, n, size, buckets):
-    rows = spark.range(0, n).select(F.col("id").alias("k"), (F.col("id") % 7).alias("g"))
-    out = outbox.assign_batches(rows, ["g", "k"], size, buckets)
-    per_batch = [r["count"] for r in out.groupBy("batch").count().collect()]
-    assert sum(per_batch) == n and all(c <= size for c in per_batch)
+       st.integers(min_value=1, max_value=9))
+def test_every_row_in_one_bounded_batch(spark, n, size, partitions):
+    rows = spark.range(0, n, numPartitions=partitions).select(F.col("id").alias("k"), (F.col("id") % 7).alias("g"))
+    out = outbox.assign_batches(rows, ["g", "k"], size)
+    per_batch = {r["batch"]: r["count"] for r in out.groupBy("batch").count().collect()}
+    assert sum(per_batch.values()) == n and all(c <= size for c in per_batch.values())
+    assert sorted(per_batch) == list(range(-(-n // size)))
     assert out.select("k").distinct().count() == n
     assert out.where(F.col("batch") < 0).count() == 0
