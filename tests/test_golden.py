@@ -124,3 +124,60 @@ def test_applying_drift_leaves_no_linked_drift(case):
     again = drift.stock_drift(c["movements"], c["causes"], c["articles"], nxt, YEAR)
     assert rows(again.where(F.col("shop_id").isNotNull()), "sku") == []
     assert rows(again, "sku") == [("F",)]  # unlinked rows are reported every run
+
+
+class _Frames:
+    """The tables one sync cycle reads, held as DataFrames."""
+
+    def __init__(self, **frames):
+        self.__dict__.update(frames)
+
+
+def _publish(spark, frames, mirror_rows, posts, postmeta, next_id):
+    """A shop that accepts every request: linked stock and price changes reach the
+    mirror (and price attributes), each create gets a new id, a product post, a
+    ``_sku`` attribute and a mirror row echoing the quantity and price sent."""
+    nxt = [tuple(r) for r in mirror_ops.conform(frames.next_mirror()).collect()]
+    price = frames.price.where(F.col("shop_id").isNotNull())
+    postmeta = spark.createDataFrame(mirror_ops.postmeta_set_price(postmeta, price).collect(), schemas.POSTMETA)
+    new_posts, new_meta = [], []
+    meta_id = max(r["meta_id"] for r in postmeta.collect()) + 1
+    for r in frames.created.collect():
+        nxt.append((next_id, r["sku"], r["qty"], r["net_price"]))
+        new_posts.append((next_id, "product", "draft", None))
+        new_meta.append((meta_id, next_id, "_sku", r["sku"]))
+        next_id, meta_id = next_id + 1, meta_id + 1
+    posts = posts.unionByName(spark.createDataFrame(new_posts, schemas.POSTS))
+    postmeta = postmeta.unionByName(spark.createDataFrame(new_meta, schemas.POSTMETA))
+    return spark.createDataFrame(nxt, schemas.MIRROR), posts, postmeta, next_id
+
+
+def test_third_cycle_has_nothing_to_publish(spark, case):
+    from stockrecon.plans import cycle
+    c = case
+    mirror, posts, postmeta, next_id = c["mirror"], c["posts"], c["postmeta"], 1000
+    logs = []
+    for _ in range(3):
+        frames = cycle.plan_cycle(_Frames(movements=c["movements"], causes=c["causes"], articles=c["articles"],
+                                          mirror=mirror, posts=posts, postmeta=postmeta), YEAR)
+        logs.append(rows(frames.change_log(), "action", "shop_id", "sku"))
+        mirror, posts, postmeta, next_id = _publish(spark, frames, mirror, posts, postmeta, next_id)
+    first, second, third = logs
+    assert {a for a, _, _ in first} == {"remove", "register", "stock", "price", "create"}
+    # the second run may still publish: creates carry net price and an opening stock
+    # that counts blank flags, which the stock and price rules then correct
+    linked = {(a, sku) for a, shop_id, sku in second if shop_id is not None and shop_id >= 1000}
+    assert linked == {("stock", "D"), ("price", "D")}
+    # the unlinked row is reported every run and is all that is left
+    assert third == [("stock", None, "F")]
+    assert ("stock", None, "F") in first and ("stock", None, "F") in second
+
+
+def test_backfill_twice_adds_nothing(spark, case):
+    listed = spark.createDataFrame(
+        [(101, "A", D("5"), D("12.20")), (300, "N", D("1"), D("3.00")), (301, None, None, None)], schemas.MIRROR)
+    once = mirror_ops.backfill_mirror(case["mirror"], listed)
+    twice = mirror_ops.backfill_mirror(once, listed)
+    assert rows(once, "shop_id", "sku") == rows(case["mirror"].unionByName(listed.where("shop_id >= 300")),
+                                              "shop_id", "sku")
+    assert rows(twice, "shop_id", "sku", "qty", "price") == rows(once, "shop_id", "sku", "qty", "price")
