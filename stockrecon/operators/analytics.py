@@ -97,7 +97,11 @@ def demand_forecast(movements: DataFrame, causes: DataFrame, unique: bool = Fals
     no outbound in the history window are left out.
     """
     flow = monthly_stock_flow(movements, causes, unique)
-    last = flow.agg(F.max("month")).first()[0]
+    # a maximum is the same with or without replayed copies, so the latest month is
+    # read from the counted movements without the replay-removal shuffle
+    last = (counted_movements(movements, causes, None, True, ["sku", "moved_at"])
+            .where(F.col("sku").isNotNull())
+            .agg(F.max(utc_month_start(F.col("moved_at")))).first()[0])
     if last is None:
         return flow.sparkSession.createDataFrame([], "sku string, forecast_month date, forecast_qty decimal(38,3), "
                                                  "last_month_qty decimal(38,3), mean_qty decimal(38,3), months int")
