@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -66,3 +66,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), "work", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet below the checkpoint root and read again.
+
+    Cuts lineage like ``checkpoint()`` but stores compressed columns, and later reads
+    take only the columns that they need.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
