@@ -15,10 +15,15 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch so that each part holds at most ``limit`` bytes of ``column``, or one row."""
+    """Cuts a batch so that each part holds at most ``limit`` bytes of ``column``, or one row.
+
+    Elements of a list column count as four bytes each.
+    """
     if batch.num_rows == 0:
         return
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    values = batch.column(column)
+    lengths = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+    sizes = pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < batch.num_rows:
