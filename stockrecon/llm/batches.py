@@ -34,12 +34,13 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 
 def append_columns(df: DataFrame, column: str, fields: list[T.StructField],
-                   fn: Callable[[], Callable[[list], list[pa.Array]]]) -> DataFrame:
+                   fn: Callable[[], Callable[[list | pa.ListArray], list[pa.Array]]],
+                   slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``df`` with new columns computed from one column.
 
     ``fn()`` is called once in each task and returns the function that turns a list of
-    values (null as None) into one Arrow array for each field.  Columns of ``df`` that
-    carry the name of a new field give way to it.
+    values (null as None) into one Arrow array for each field; a column of lists comes as
+    an Arrow array.  Columns of ``df`` that carry the name of a new field give way to it.
     """
     names = {f.name.lower() for f in fields}
     kept = df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in names])
@@ -47,8 +48,9 @@ def append_columns(df: DataFrame, column: str, fields: list[T.StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = fn()
         for batch in batches:
-            for part in slices(batch, column):
-                arrays = made(part.column(column).to_pylist())
+            for part in slices(batch, column, slice_bytes):
+                values = part.column(column)
+                arrays = made(values if pa.types.is_list(values.type) else values.to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=[*part.schema.names, *[f.name for f in fields]])
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *fields]))

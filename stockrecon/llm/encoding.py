@@ -9,10 +9,13 @@ common beginning stay on a stack, and only the new characters are looked at.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import accumulate, chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -21,6 +24,10 @@ from stockrecon.llm.byte_bpe import Vocabulary, as_bytes, chunks, vocabulary, vo
 
 # chunks and pairs of tokens that a task remembers; it forgets them when there are more
 REMEMBERED = 500_000
+# bytes of text encoded at once: the more words there are, the more beginnings they share
+SLICE_BYTES = 12 << 20
+# letters at a token's end by which the possible lengths of a last token are looked up
+ENDING = 3
 
 
 class TrieEncoder:
@@ -28,19 +35,25 @@ class TrieEncoder:
 
     def __init__(self, known: Vocabulary, whole: frozenset[str]):
         self.known, self.whole = known, whole
-        self.longest = max(map(len, whole))
         self.apart: dict[tuple[str, str], bool] = {}
+        lengths: dict[str, set[int]] = {}
+        for token in (t for t in whole if len(t) >= ENDING):
+            lengths.setdefault(token[-ENDING:], set()).add(len(token))
+        # the longest first: it is the last token more often than a shorter one
+        self.lengths = {end: sorted(own, reverse=True) for end, own in lengths.items()}
 
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
         """Whether two tokens side by side are the encoding of their joined text."""
         if len(self.apart) >= REMEMBERED:
             self.apart.clear()
-        found = self.apart[pair] = pair not in self.known.ranks and self.known.merge("".join(pair)) == [*pair]
+        joined = "".join(pair)
+        found = self.apart[pair] = joined not in self.whole and self.known.merge(joined) == [*pair]
         return found
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each distinct word with its ids, in sorted order."""
-        ids, whole, longest, apart, check = self.known.ids, self.whole, self.longest, self.apart.get, self._stay_apart
+        ids, whole, lengths, apart, check = self.known.ids, self.whole, self.lengths.get, self.apart.get, self._stay_apart
+        none, short = (), range(ENDING - 1, 0, -1)
         last, previous = [""], ""  # last[n] is the last token of the first n characters
         for word in sorted(set(words)):
             shared = 0
@@ -50,9 +63,9 @@ class TrieEncoder:
                 shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    if (token := word[start:end]) in whole:
-                        if not start or ((known := apart(pair := (last[start], token))) is None and check(pair)) or known:
+                for size in chain(lengths(word[end - ENDING:end], none) if end >= ENDING else none, short):
+                    if size <= end and (token := word[end - size:end]) in whole:
+                        if size == end or ((known := apart(pair := (last[end - size], token))) is None and check(pair)) or known:
                             last.append(token)
                             break
                 else:
@@ -67,10 +80,10 @@ class TrieEncoder:
 class TextEncoder:
     """Ids of whole texts; remembers the ids of chunks between texts."""
 
-    def __init__(self, path: str, whole: frozenset[str]):
+    def __init__(self, path: str):
         self.known = vocabulary(path)
-        self.trie = TrieEncoder(self.known, whole)
-        self.ids: dict[str, list[int]] = {}
+        self.trie = TrieEncoder(self.known, whole_tokens(path))
+        self.ids: dict[str, bytes] = {}  # as 32-bit numbers
 
     def _learn(self, all_chunks: set[str]) -> None:
         new = all_chunks.difference(self.ids)
@@ -78,19 +91,25 @@ class TextEncoder:
             self.ids.clear()
             new = all_chunks
         words = [(c, [*map(as_bytes, self.known.words(c))]) for c in new]
-        encoded = dict(self.trie.encode(chain.from_iterable(w for _, w in words)))
+        encoded = {w: pack(f"{len(i)}i", *i) for w, i in self.trie.encode(chain.from_iterable(w for _, w in words))}
         for c, w in words:
-            self.ids[c] = encoded[w[0]] if len(w) == 1 else [*chain.from_iterable(map(encoded.__getitem__, w))]
+            self.ids[c] = encoded[w[0]] if len(w) == 1 else b"".join(map(encoded.__getitem__, w))
 
     def __call__(self, texts: list[str | None]) -> list[pa.Array]:
         cut = [self.known.segments(text or "") for text in texts]
         self._learn({c for segments in cut for s in segments[::2] for c in chunks(s)})
         out = []
         for segments in cut:
-            parts = [map(self.ids.__getitem__, chunks(s)) if i % 2 == 0 else [[self.known.special[s]]] for i, s in enumerate(segments)]
-            out.append(np.fromiter(chain.from_iterable(chain.from_iterable(parts)), dtype=np.int32))
-        ends = np.cumsum([0, *map(len, out)])
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(out)))]
+            out.append(b"".join(pack("i", self.known.special[s]) if i % 2 else b"".join(map(self.ids.__getitem__, chunks(s)))
+                                for i, s in enumerate(segments)))
+        ends = np.cumsum([0, *map(len, out)]) // 4
+        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), dtype=np.int32)))]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a worker process, which later tasks find with all that it remembers."""
+    return TextEncoder(path)
 
 
 def encode(docs: DataFrame, text: str = "text", ids: str = "ids", path: str | None = None) -> DataFrame:
@@ -102,10 +121,8 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", path: str | No
     named like ``ids`` is replaced.
     """
     path = vocabulary_path(path)
-    # at most one entry for each string of the vocabulary
-    whole = docs.sparkSession.sparkContext.broadcast(whole_tokens(path))
     return append_columns(docs, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))],
-                          lambda: TextEncoder(path, whole.value))
+                          lambda: text_encoder(path), SLICE_BYTES)
 
 
 def decode(tokens: DataFrame, ids: str = "ids", text: str = "decoded", path: str | None = None) -> DataFrame:
@@ -119,7 +136,12 @@ def decode(tokens: DataFrame, ids: str = "ids", text: str = "decoded", path: str
     def make():
         known = vocabulary(path)
         pieces = {i: t.encode("latin-1") for t, i in known.ids.items()} | {i: t.encode() for t, i in known.special.items()}
-        find = pieces.__getitem__
-        return lambda rows: [pa.array([b"".join(map(find, r or ())).decode("utf-8", "replace") for r in rows], pa.string())]
+
+        def run(rows: pa.ListArray) -> list[pa.Array]:
+            found = [*map(pieces.__getitem__, rows.flatten().to_numpy().tolist())]
+            sizes = pc.fill_null(pc.list_value_length(rows), 0).to_pylist()
+            ends = [0, *accumulate(sizes)]
+            return [pa.array([b"".join(found[a:b]).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string())]
+        return run
 
     return append_columns(tokens, ids, [T.StructField(text, T.StringType())], make)
