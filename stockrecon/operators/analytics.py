@@ -9,46 +9,34 @@ from pyspark.sql.window import Window
 
 from stockrecon import DEFAULT_YEAR, schemas
 from stockrecon.functions.time import utc_month_start
+from stockrecon.operators.components import connected_components
 from stockrecon.operators.ledger import counted_movements, scan_ledger_year, unique_movements
+from stockrecon.session import checkpoint_root
 
-# Rows per time slice of one SKU in running balances.  A SKU with more rows than this
-# is cut into time slices; the number of such SKUs is at most rows / SLICE_ROWS.
-SLICE_ROWS = 1_000_000
 
-
-def stock_history(movements: DataFrame, causes: DataFrame, year: int = DEFAULT_YEAR,
-                  unique: bool = False, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def stock_history(movements: DataFrame, causes: DataFrame, year: int = DEFAULT_YEAR, unique: bool = False) -> DataFrame:
     """Running balance of every SKU after each counted movement, ordered by business
     time (``moved_at``, then ``movement_id``).
 
-    A plain window partitioned by SKU would put a SKU holding a third of the ledger
-    into one task.  Instead each heavy SKU (more than ``slice_rows`` movements) is cut
-    into equal time slices; running sums are computed per (sku, slice) and each
-    slice adds the total of the slices before it.  The heavy-SKU table that is
-    broadcast has at most ``rows / slice_rows`` entries.
+    Movements are dealt by ranges of (sku, moved_at, movement_id), so a SKU with very
+    many of them spreads over several ranges, even if they share one timestamp.  Each
+    range sums for itself and adds the SKU's totals of the ranges before it.  A
+    checkpoint fixes which range a movement is in.
     """
+    checkpoint_root(movements.sparkSession)
+    order = ["moved_at", "movement_id"]
     c = (counted_movements(movements, causes, year, unique, ["sku", "moved_at"])
          .where(F.col("sku").isNotNull())
-         .select("movement_id", "sku", "moved_at", "signed_qty"))
-    ts = F.unix_micros("moved_at")
-    heavy = (c.groupBy("sku")
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-             .where(F.col("_n") > F.lit(slice_rows))
-             .select("sku", F.ceil(F.col("_n") / F.lit(slice_rows)).alias("_k"), "_lo",
-                     (F.col("_hi") - F.col("_lo") + 1).alias("_span")))
-    sliced = (c.join(F.broadcast(heavy), "sku", "left")
-              .withColumn("_slice", F.coalesce(
-                  F.floor((ts - F.col("_lo")) * F.col("_k") / F.col("_span")), F.lit(0)).cast("bigint"))
-              .drop("_k", "_lo", "_span"))
-    w = Window.partitionBy("sku", "_slice").orderBy("moved_at", "movement_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumn("_local", F.sum("signed_qty").over(w))
-    totals = sliced.groupBy("sku", "_slice").agg(F.sum("signed_qty").alias("_total"))
-    before = Window.partitionBy("sku").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+         .select("movement_id", "sku", "moved_at", "signed_qty")
+         .repartitionByRange("sku", *order).withColumn("_range", F.spark_partition_id()).checkpoint())
+    so_far = Window.partitionBy("sku", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = c.withColumn("_local", F.sum("signed_qty").over(so_far))
+    totals = c.groupBy("sku", "_range").agg(F.sum("signed_qty").alias("_total"))
+    before = Window.partitionBy("sku").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.sum("_total").over(before)).drop("_total")
-    joined = local.join(offsets, ["sku", "_slice"], "left")
-    balance = F.when(F.col("_local").isNull() & F.col("_offset").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0)))
+    joined = local.join(offsets, ["sku", "_range"])
+    balance = F.when(F.col("_local").isNotNull() | F.col("_offset").isNotNull(),
+                     F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0)))
     return joined.select("movement_id", "sku", "moved_at",
                          F.col("signed_qty").cast("decimal(29,3)").alias("signed_qty"),
                          balance.cast(schemas.SUM_QTY).alias("balance"))
@@ -86,15 +74,13 @@ def opening_balance_carry(movements: DataFrame, causes: DataFrame, year: int = D
             .select("sku", F.lit(year).alias("year"), "opening_qty", "first_year", "last_year", "n"))
 
 
-def demand_forecast(movements: DataFrame, causes: DataFrame, unique: bool = False,
-                    weights: tuple[int, ...] = (3, 2, 1), history_months: int = 12) -> DataFrame:
-    """Next month's outbound quantity per SKU.
+def demand_forecast(movements: DataFrame, causes: DataFrame, unique: bool = False, fade: float = 0.5) -> DataFrame:
+    """Next month's outbound quantity of every SKU that ever moved out.
 
-    The forecast month follows the latest month in the ledger.  The forecast is a
-    weighted moving average of the last ``len(weights)`` months' outbound quantity
-    (most recent month weighted first, months without movement counting 0).  Also
-    returned: last month's outbound and the mean over ``history_months``.  SKUs with
-    no outbound in the history window are left out.
+    The forecast month follows the latest month in the ledger.  All months count: each
+    month's outbound quantity weighs ``fade`` times the next one's, and months without
+    movement count 0.  Also returned: last month's outbound, the mean since the SKU's
+    first month, and in how many months it moved.
     """
     flow = monthly_stock_flow(movements, causes, unique)
     # a maximum is the same with or without replayed copies, so the latest month is
@@ -102,50 +88,27 @@ def demand_forecast(movements: DataFrame, causes: DataFrame, unique: bool = Fals
     last = (counted_movements(movements, causes, None, True, ["sku", "moved_at"])
             .where(F.col("sku").isNotNull())
             .agg(F.max(utc_month_start(F.col("moved_at")))).first()[0])
-    if last is None:
-        return flow.sparkSession.createDataFrame([], "sku string, forecast_month date, forecast_qty decimal(38,3), "
-                                                 "last_month_qty decimal(38,3), mean_qty decimal(38,3), months int")
-    target = F.add_months(F.lit(last), 1)
+    target = F.add_months(F.lit(last).cast("date"), 1)
     age = F.months_between(target, F.col("month")).cast("int")  # 1 = last month
-    recent = flow.where((age >= 1) & (age <= F.lit(history_months)))
-    wsum = sum(weights)
-    weighted = sum((F.when(age == F.lit(i + 1), F.col("outbound") * F.lit(w)).otherwise(F.lit(0))
-                    for i, w in enumerate(weights)), F.lit(0))
-    agg = recent.groupBy("sku").agg(
-        F.sum(weighted).alias("_w"),
+    agg = flow.groupBy("sku").agg(
+        F.sum(F.col("outbound").cast("double") * F.pow(F.lit(fade), age - 1)).alias("_faded"),
         F.sum(F.when(age == 1, F.col("outbound")).otherwise(F.lit(0))).alias("last_month_qty"),
-        F.sum("outbound").alias("_hist"),
-        F.count(F.lit(1)).alias("months"))
-    return (agg.where(F.col("_hist") > 0)
+        F.sum("outbound").alias("_all"), F.max(age).alias("_first"), F.count(F.lit(1)).alias("months"))
+    return (agg.where(F.col("_all") > 0)
             .select("sku", target.alias("forecast_month"),
-                    (F.col("_w") / F.lit(wsum)).cast(schemas.SUM_QTY).alias("forecast_qty"),
+                    (F.col("_faded") * F.lit(1 - fade)).cast(schemas.SUM_QTY).alias("forecast_qty"),
                     F.col("last_month_qty").cast(schemas.SUM_QTY).alias("last_month_qty"),
-                    (F.col("_hist") / F.lit(history_months)).cast(schemas.SUM_QTY).alias("mean_qty"),
+                    (F.col("_all") / F.col("_first")).cast(schemas.SUM_QTY).alias("mean_qty"),
                     F.col("months").cast("int").alias("months")))
 
 
-EXACT_BELOW = 2000
-
+def approx_skus_per_warehouse(movements: DataFrame) -> DataFrame:
+    """Distinct SKUs moved per (year, warehouse), counted exactly.
 
-def approx_skus_per_warehouse(movements: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct SKUs moved per (year, warehouse).
-
-    Large groups use a HyperLogLog++ sketch (``rsd`` 1%, so 5% is five standard
-    errors); groups whose estimate is below ``EXACT_BELOW`` are counted exactly,
-    from a distinct (year, warehouse, sku) pass restricted to those small groups.
+    Distinct triples are counted, so no task gathers the SKUs of a large warehouse.
     """
-    est = movements.groupBy("year", "warehouse").agg(F.approx_count_distinct("sku", rsd).alias("est"))
-    small = est.where(F.col("est") < EXACT_BELOW).select("year", "warehouse")
-    exact = (movements.where(F.col("sku").isNotNull())
-             .join(small, on=[movements["year"].eqNullSafe(small["year"]),
-                              movements["warehouse"].eqNullSafe(small["warehouse"])], how="left_semi")
-             .select("year", "warehouse", "sku").distinct()
-             .groupBy("year", "warehouse").agg(F.count(F.lit(1)).alias("exact")))
-    joined = est.join(exact, on=[est["year"].eqNullSafe(exact["year"]),
-                                 est["warehouse"].eqNullSafe(exact["warehouse"])], how="left")
-    return joined.select(est["year"], est["warehouse"],
-                         F.when(est["est"] < EXACT_BELOW, F.coalesce(exact["exact"], F.lit(0)))
-                         .otherwise(est["est"]).cast("double").alias("skus"))
+    return (movements.select("year", "warehouse", "sku").distinct()
+            .groupBy("year", "warehouse").agg(F.count("sku").cast("double").alias("skus")))
 
 
 def approx_qty_quantiles(movements: DataFrame, accuracy: int = 10000, unique: bool = False) -> DataFrame:
@@ -177,33 +140,20 @@ def hot_sku_balance(movements: DataFrame, causes: DataFrame, year: int = DEFAULT
     return top.join(bal, "sku", "left").select("sku", "n", share.alias("share"), "balance")
 
 
-def barcode_clusters(barcodes: DataFrame, articles: DataFrame | None = None,
-                     checkpoint: bool = True) -> DataFrame:
+def barcode_clusters(barcodes: DataFrame, articles: DataFrame | None = None) -> DataFrame:
     """Connected components of articles linked by shared (trimmed) barcodes.
 
-    Min-label propagation over the article-barcode graph: each barcode takes the
-    smallest label of its articles, each article the smallest label of its barcodes,
-    until no label changes.  Every round is a pair of aggregations keyed by barcode
-    and by article; lineage is cut with ``checkpoint()`` each round.  Output:
+    Each article is linked to the smallest article with the same barcode.  Output:
     ``(article_id, cluster, size)`` with ``cluster`` the smallest article id.
     """
     edges = (barcodes.where(F.col("ean").isNotNull() & F.col("article_id").isNotNull())
              .select("article_id", F.trim(F.col("ean")).alias("ean")).distinct())
     if articles is not None:
         edges = edges.join(articles.select("article_id").distinct(), "article_id", "left_semi")
-    if checkpoint:
-        edges = edges.checkpoint()
-    labels = edges.select("article_id").distinct().withColumn("label", F.col("article_id"))
-    while True:
-        by_ean = edges.join(labels, "article_id").groupBy("ean").agg(F.min("label").alias("label"))
-        new = edges.join(by_ean, "ean").groupBy("article_id").agg(F.min("label").alias("label"))
-        if checkpoint:
-            new = new.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "article_id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("article_id", F.col("label").alias("cluster"), "size")
-
+    first = edges.groupBy("ean").agg(F.min("article_id").alias("first"))
+    links = edges.join(first, "ean").select(F.col("article_id").alias("a"), F.col("first").alias("b"))
+    found = connected_components(links).select(F.col("node").alias("article_id"), "component")
+    labels = (edges.select("article_id").distinct().join(found, "article_id", "left")
+              .select("article_id", F.coalesce("component", "article_id").alias("cluster")))
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster").select("article_id", "cluster", "size")

@@ -5,7 +5,7 @@ copies sharing a ``movement_id``, so removing them is an aggregation keyed by
 ``movement_id`` (an evenly spread shuffle).  Balances are then a ``groupBy(sku)``
 whose partial aggregation runs before the shuffle, so a SKU that carries a third of
 all rows is folded map-side and never lands whole in one task.  ``causes`` is a
-code table; it is broadcast once a bounded count shows it small (``sizing``).  A ledger that was already cleaned by the
+code table; Spark broadcasts it where its size allows.  A ledger that was already cleaned by the
 ingest job can skip replay removal with ``unique=True``.
 """
 
@@ -19,7 +19,6 @@ from pyspark.sql.window import Window
 
 from stockrecon import DEFAULT_YEAR, schemas
 from stockrecon.functions.flags import counts_for_stock, stock_sign
-from stockrecon.operators.sizing import broadcast_if_small
 
 LEDGER_COLUMNS = [f.name for f in schemas.MOVEMENTS.fields]
 
@@ -47,7 +46,7 @@ def unique_movements(movements: DataFrame, columns: list[str] | None = None) ->
 def with_flags(movements: DataFrame, causes: DataFrame) -> DataFrame:
     """Adds the ``flags`` of the cause whose code equals the movement's exactly."""
     codes = causes.select("cause", "flags")
-    return movements.join(broadcast_if_small(codes), on="cause", how="left")
+    return movements.join(codes, on="cause", how="left")
 
 
 def signed_movements(movements: DataFrame, causes: DataFrame, unique: bool = False) -> DataFrame:
@@ -68,7 +67,7 @@ def filter_stock_movements(movements: DataFrame, causes: DataFrame, unique: bool
     """Movements whose cause exists and has a fourth flag character that is not blank."""
     m = movements if unique else unique_movements(movements)
     codes = causes.where(counts_for_stock(F.col("flags"))).select("cause")
-    return m.join(broadcast_if_small(codes), on="cause", how="left_semi").select(*LEDGER_COLUMNS)
+    return m.join(codes, on="cause", how="left_semi").select(*LEDGER_COLUMNS)
 
 
 def counted_movements(movements: DataFrame, causes: DataFrame, year: int | None = DEFAULT_YEAR,
@@ -85,11 +84,11 @@ def counted_movements(movements: DataFrame, causes: DataFrame, year: int | None
     codes = causes.where(counts_for_stock(F.col("flags"))).select("cause", "flags")
     signed = (F.col("qty") * stock_sign(F.col("flags"))).cast("decimal(29,3)").alias("signed_qty")
     if columns is None:
-        out = m.join(broadcast_if_small(codes), on="cause", how="inner").select(*m.columns, "flags", signed)
+        out = m.join(codes, on="cause", how="inner").select(*m.columns, "flags", signed)
     else:
         keep = [c for c in dict.fromkeys(columns) if c != "movement_id"]
         out = (m.select("movement_id", "cause", "qty", *[c for c in keep if c not in ("cause", "qty")])
-               .join(broadcast_if_small(codes), on="cause", how="inner")
+               .join(codes, on="cause", how="inner")
                .select("movement_id", *keep, signed))
     return out if unique else out.distinct()
 

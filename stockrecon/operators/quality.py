@@ -14,7 +14,6 @@ from stockrecon import DEFAULT_YEAR, schemas
 from stockrecon.functions.flags import counts_for_stock, stock_sign
 from stockrecon.functions.time import utc_year
 from stockrecon.operators.ledger import counted_movements, scan_ledger_year, unique_movements
-from stockrecon.operators.sizing import broadcast_if_small
 
 
 def negative_stock(movements: DataFrame, causes: DataFrame, articles: DataFrame,
@@ -34,7 +33,7 @@ def unknown_cause_movements(movements: DataFrame, causes: DataFrame, unique: boo
     """Per (year, cause) with a null or unrecognised cause: movements and plain quantity."""
     m = movements if unique else unique_movements(movements, ["year", "cause", "qty"])
     codes = causes.select("cause").where(F.col("cause").isNotNull())
-    return (m.join(broadcast_if_small(codes), "cause", "left_anti")
+    return (m.join(codes, "cause", "left_anti")
             .groupBy("year", "cause")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("qty").cast(schemas.SUM_QTY).alias("qty")))
 
@@ -109,7 +108,7 @@ def cause_usage(movements: DataFrame, causes: DataFrame, unique: bool = False) -
     per = m.groupBy("cause", "year").agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("qty"))
     c = causes.select("cause", "flags")
     sign = stock_sign(F.col("flags"))
-    return (per.join(broadcast_if_small(c), "cause", "inner")
+    return (per.join(c, "cause", "inner")
             .select("cause", "year", "flags", sign.alias("sign"),
                     counts_for_stock(F.col("flags")).alias("counts"), "n",
                     F.col("qty").cast(schemas.SUM_QTY).alias("qty"),

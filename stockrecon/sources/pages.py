@@ -12,15 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockrecon import schemas
 from stockrecon.functions.numbers import read_number
 
 
 def _parsed(shop_pages: DataFrame) -> DataFrame:
-    looks_like_array = F.ltrim(F.col("body")).startswith("[")
-    items = F.when(looks_like_array, F.from_json("body", schemas.LISTING_BODY))
-    return shop_pages.withColumn("items", items)
+    # from_json stops after the first complete value, so the body is parsed as the first of
+    # two elements: text after it, a second value or an extra bracket then shows
+    pair = F.from_json(F.concat(F.lit("["), "body", F.lit(',[{"id":"end"}]]')), T.ArrayType(schemas.LISTING_BODY))
+    return shop_pages.withColumn("items", F.when(F.size(pair) == 2, pair[0]))
 
 
 def quarantine_pages(shop_pages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockrecon import schemas
 from stockrecon.functions.numbers import read_number
@@ -18,8 +19,9 @@ OK_STATUSES = [200, 201]
 
 
 def _parsed(replies: DataFrame) -> DataFrame:
-    doc = F.when(F.ltrim(F.col("body")).startswith("{"), F.from_json("body", schemas.CREATE_BODY))
-    return replies.withColumn("created", doc.getField("create"))
+    # parsed as the first of two elements, so that anything after the object shows
+    pair = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"create":[{"id":"end"}]}]')), T.ArrayType(schemas.CREATE_BODY))
+    return replies.withColumn("created", F.when(F.size(pair) == 2, pair[0].getField("create")))
 
 
 def quarantine_replies(replies: DataFrame) -> DataFrame:
