@@ -16,7 +16,7 @@ from stockrecon.llm.vectors import best_rows, search_blocks, usable
 
 TABLES = 16
 # share of a table's signed axes that a query looks at, nearest first
-PROBED = 0.025
+PROBED = 0.04
 SEED = 11
 
 
@@ -50,19 +50,38 @@ def nearest_axis(turned: np.ndarray) -> np.ndarray:
     return axis + turned.shape[1] * (turned[np.arange(len(turned)), axis] < 0)
 
 
-def candidates(queries: np.ndarray, rows: np.ndarray, tables: int, probed: float) -> np.ndarray:
-    """For each query, which rows any of its probed buckets holds."""
-    found = np.zeros((len(queries), len(rows)), dtype=bool)
-    for q, r in zip(rotations(queries, tables), rotations(rows, tables)):
-        bucket = nearest_axis(r)
-        scores = np.concatenate([q, -q], axis=1)
-        count = max(1, round(probed * scores.shape[1]))
-        probes = np.zeros(scores.shape, dtype=bool)
-        np.put_along_axis(probes, np.argpartition(-scores, count - 1, axis=1)[:, :count], True, axis=1)
-        found |= probes[:, bucket]
+def candidate_distances(q: np.ndarray, x: np.ndarray, tables: int, probed: float) -> np.ndarray:
+    """Squared distances of each query to the rows in its probed buckets, infinite to others.
+
+    Queries and rows of one bucket are compared at once, and only they.  The values are
+    good enough to choose by, but carry the rounding of the fast formula.
+    """
+    q_size, x_size = (q * q).sum(axis=1), (x * x).sum(axis=1)
+    found = np.full((len(q), len(x)), np.inf)
+    for turned_q, turned_x in zip(rotations(_unit(q), tables), rotations(_unit(x), tables)):
+        axes = np.concatenate([turned_q, -turned_q], axis=1)
+        count = max(1, round(probed * axes.shape[1]))
+        probes = np.argpartition(-axes, count - 1, axis=1)[:, :count].ravel()
+        buckets = nearest_axis(turned_x)
+        by_probe, by_bucket = np.argsort(probes, kind="stable"), np.argsort(buckets, kind="stable")
+        edges = np.arange(axes.shape[1] + 1)
+        asked, held = np.searchsorted(probes[by_probe], edges), np.searchsorted(buckets[by_bucket], edges)
+        for n in np.flatnonzero((np.diff(asked) > 0) & (np.diff(held) > 0)):
+            i, j = by_probe[asked[n]:asked[n + 1]] // count, by_bucket[held[n]:held[n + 1]]
+            found[i[:, None], j] = _squared(q[i], x[j], q_size[i], x_size[j])
     return found
 
 
+def _squared(q: np.ndarray, x: np.ndarray, q_size: np.ndarray, x_size: np.ndarray) -> np.ndarray:
+    return np.maximum(0, q_size[:, None] + x_size[None, :] - 2 * q @ x.T)
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    """Rows at length 1; the largest component is taken out first, so that no square overflows."""
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def nearest(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector: str = "embedding", k: int = 10,
             tables: int = TABLES, probed: float = PROBED) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: about the ``k`` nearest rows of each query row.
@@ -75,12 +94,10 @@ def nearest(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector:
     known = usable(vectors, id_col, vector).where(F.exists("v", lambda x: x != 0))
 
     def find(query_ids, q, ids, x):
-        unit = lambda a: a / np.linalg.norm(a / np.abs(a).max(axis=1, keepdims=True), axis=1, keepdims=True) / np.abs(a).max(axis=1, keepdims=True)
-        among = candidates(unit(q), unit(x), tables, probed)
-        among |= (among.sum(axis=1) <= k)[:, None]
-        # fast distances choose, with room for their rounding; exact ones are returned
-        rough = np.maximum(0, (q * q).sum(axis=1)[:, None] + (x * x).sum(axis=1)[None, :] - 2 * q @ x.T)
-        at, row = best_rows(query_ids, ids, np.where(among, rough, np.inf), 2 * k)
+        rough = candidate_distances(q, x, tables, probed)
+        few = np.flatnonzero(np.isfinite(rough).sum(axis=1) <= k)
+        rough[few] = _squared(q[few], x, (q[few] ** 2).sum(axis=1), (x * x).sum(axis=1))
+        at, row = best_rows(query_ids, ids, rough, 2 * k)
         return query_ids[at], ids[row], np.sqrt(((q[at] - x[row]) ** 2).sum(axis=1))
 
     return search_blocks(known, queries, k, F.asc("score"), "double", find)

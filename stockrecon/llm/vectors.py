@@ -37,6 +37,20 @@ def as_matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
+def first_copies(ids: np.ndarray, x: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows without those that ``most`` equal vectors with smaller ids precede.
+
+    Ties go to smaller ids, so the others cannot be among the best ``most - 1`` of a query
+    even if one of the copies is the query itself.
+    """
+    x = x + 0.0  # one zero, not two
+    order = np.lexsort((ids, np.unique(x.view(f"V{x.itemsize * x.shape[1]}").ravel(), return_inverse=True)[1]))
+    x, ids = x[order], ids[order]
+    new = np.concatenate([[True], (x[1:] != x[:-1]).any(axis=1)])
+    place = np.arange(len(x)) - np.maximum.accumulate(np.where(new, np.arange(len(x)), 0))
+    return ids[place < most], x[place < most]
+
+
 def search_blocks(vectors: DataFrame, queries: Column, k: int, best_first: Column, kind: str,
                   find: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the best ``k`` rows for each query row.
@@ -58,7 +72,7 @@ def search_blocks(vectors: DataFrame, queries: Column, k: int, best_first: Colum
             return pa.table([pa.array([], t) for t in types], names=names)
         width = max(int(t.column("v").combine_chunks().value_lengths().to_numpy(zero_copy_only=False).max()) for t in (rows, asked))
         found = find(asked.column("id").to_numpy(), as_matrix(asked.column("v"), width),
-                     rows.column("id").to_numpy(), as_matrix(rows.column("v"), width))
+                     *first_copies(rows.column("id").to_numpy(), as_matrix(rows.column("v"), width), k + 1))
         return pa.table([pa.array(c, t) for c, t in zip(found, types)], names=names)
 
     found = (left.groupBy("block", "part").cogroup(right.groupBy("block", "part"))
