@@ -14,10 +14,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockrecon.session import checkpoint_root
+from stockrecon.session import written
 
-SWEEPS = 30
-TOLERANCE = 1e-4
+SWEEPS = 20
+TOLERANCE = 1e-3
+# a sweep that leaves more than this part of the largest error is the last
+STALLED = 0.98
 # share of a value among its property's tokens, raised to this power and scaled to 1
 TEMPERATURE = 0.7
 NOTHING = "(none)"
@@ -49,7 +51,7 @@ def flattened_targets(cells: DataFrame, by: str, temperature: float = TEMPERATUR
     """``(by, target)``: the shares of ``cells`` with large ones lowered and small ones raised."""
     sizes = cells.groupBy(by).agg(F.pow(F.sum("tokens").cast("double"), F.lit(temperature)).alias("size"))
     total = sizes.agg(F.sum("size")).first()[0] or 1.0
-    return sizes.select(by, (F.col("size") / F.lit(total)).alias("target")).checkpoint()
+    return sizes.select(by, (F.col("size") / F.lit(total)).alias("target"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = SWEEPS, tolerance: float = TOLERANCE) -> DataFrame:
@@ -57,28 +59,28 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = SWEEPS,
 
     ``cells`` has one row for each combination of properties and its ``tokens``;
     ``targets`` has ``(property, target)`` for each of them.  A sweep fits one property
-    after the other; it ends when no share is off by more than ``tolerance`` of itself or
-    after ``sweeps``.  Values without a target, or with a target of 0, get weight 0.
+    after the other.  Sweeps end when no share is off by more than ``tolerance`` of itself,
+    when targets that contradict each other keep shares from coming closer, or after
+    ``sweeps``.  Values without a target, or with a target of 0, get weight 0.
     """
-    checkpoint_root(cells.sparkSession)
     # total weight and target stay 1, so factors compare shares directly
     total = cells.agg(F.sum("tokens")).first()[0] or 1
-    fitted = cells.withColumn("weight", F.lit(1.0)).withColumn("share", F.col("tokens") / F.lit(total)).checkpoint()
+    fitted = cells.withColumns({"weight": F.lit(1.0), "share": F.col("tokens") / F.lit(total), "off": F.lit(0.0)})
+    before = float("inf")
     for _ in range(sweeps):
-        off = F.lit(0.0)
+        fitted = fitted.withColumn("off", F.lit(0.0))
         for by, target in targets.items():
             now = fitted.groupBy(by).agg(F.sum(F.col("share") * F.col("weight")).alias("now"))
             factor = now.join(target, by, "left").select(
                 by, F.when(F.col("now") > 0, F.coalesce("target", F.lit(0.0)) / F.col("now")).otherwise(0.0).alias("factor"))
-            fitted = (fitted.join(factor, by).withColumn("weight", F.col("weight") * F.col("factor"))
-                      .withColumn(f"off_{by}", F.when(F.col("factor") > 0, F.abs(F.log("factor"))).otherwise(0.0)).drop("factor"))
-            off = F.greatest(off, F.col(f"off_{by}"))
-        fitted = fitted.withColumn("off", off).drop(*[f"off_{by}" for by in targets]).checkpoint()
+            off = F.when(F.col("factor") > 0, F.abs(F.log("factor"))).otherwise(0.0)
+            fitted = written(fitted.join(factor, by).withColumns({"weight": F.col("weight") * F.col("factor"), "off": F.greatest("off", off)})
+                             .drop("factor"), "mixing-weights")
         worst = fitted.agg(F.max("off")).first()[0]
-        fitted = fitted.drop("off")
-        if worst is None or worst <= tolerance:
+        if worst is None or worst <= tolerance or worst > STALLED * before:
             break
-    return fitted.drop("share")
+        before = worst
+    return fitted.drop("share", "off")
 
 
 def calibrate(cells: DataFrame, keep: float) -> DataFrame:
@@ -111,11 +113,9 @@ def mix(docs: DataFrame, properties: dict[str, Column], tokens: Column, id_col:
     names = [f"_by_{p}" for p in properties]
     kept = docs.drop("weight", "probability", "sampled")
     marked = kept.withColumns({n: F.coalesce(c.cast("string"), F.lit(NOTHING)) for n, c in zip(names, properties.values())})
-    cells = marked.groupBy(*names).agg(F.sum(tokens).alias("tokens"))
-    checkpoint_root(docs.sparkSession)
-    cells = cells.checkpoint()
+    cells = written(marked.groupBy(*names).agg(F.sum(tokens).alias("tokens")), "mixing-cells")
     wanted = {n: (targets[p].select(F.coalesce(F.col(p).cast("string"), F.lit(NOTHING)).alias(n), "target") if targets and p in targets
-                  else flattened_targets(cells, n)) for n, p in zip(names, properties)}
+                  else written(flattened_targets(cells, n), "mixing-targets")) for n, p in zip(names, properties)}
     fitted = calibrate(rake(cells, wanted), keep).drop("tokens")
     # 53 bits of the hash are a fraction that a double holds exactly
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) / F.lit(float(1 << 53))
