@@ -19,6 +19,6 @@ def test_stages_keep_clean_documents_and_act_on_the_others(spark, scratch_dir):
     assert {11, 13, *range(14, 34)} <= kept and 12 not in kept and 6 not in kept
     clean = stages["secrets"](spark, docs, scratch_dir)
     rows = {r["doc_id"]: r["text"] for r in clean.collect()}
-    assert clean.columns == docs.columns and rows == dict(enumerate(texts, 1)) | {13: "here [credential] there"}
+    assert clean.columns == docs.columns and rows == dict(enumerate(texts, 1)) | {9: "[credential]", 13: "here [credential] there"}
     result = corpus_pipeline.run(spark, scratch_dir)
     assert 0 < result.count() <= len(kept) and set(result.columns) == {"doc_id", "source", "lang", "n_tokens", "ids"}
