@@ -16,6 +16,7 @@ from stockrecon import DEFAULT_YEAR
 from stockrecon.operators import analytics, catalogue, drift, ledger, outbox, pricing, quality, shop
 from stockrecon.operators import mirror as mirror_ops
 from stockrecon.plans import cycle, ingest, publish
+from stockrecon.plans import mirror as mirror_runs
 from stockrecon.sources import pages, replies
 from stockrecon.sources.tables import Tables
 
@@ -104,6 +105,16 @@ def record_created(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.record_created(Tables(spark, data_dir).create_replies)
 
 
+def create_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New products from request to mirror: those created and those to offer again."""
+    return publish.created_or_offered(new_products(spark, data_dir), record_created(spark, data_dir))
+
+
+def current_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mirror after a day's jobs, each starting from what the last one left."""
+    return mirror_runs.mirror_after_jobs(Tables(spark, data_dir))
+
+
 def ingest_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ledger: one row per movement_id, invalid movements left out."""
     return ingest.clean_movements(Tables(spark, data_dir).movements)
@@ -116,7 +127,8 @@ def ingest_shop_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and linked rows per step of one sync run."""
-    return cycle.run_counts(cycle.plan_cycle(Tables(spark, data_dir)))
+    frames = cycle.plan_cycle(Tables(spark, data_dir))
+    return cycle.run_counts(frames.change_log(), frames.shop_rows)
 
 
 def mirror_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def stock_changes(balances: DataFrame, mirror: DataFrame, include_unset: bool =
             .join(balances.alias("b"), F.col("m.sku") == F.col("b.sku"), "inner")
             .where(changed)
             .select(F.col("m.shop_id").alias("shop_id"), F.col("m.sku").alias("sku"),
-                    old.cast(schemas.QTY).alias("old_qty"), new.cast(schemas.SUM_QTY).alias("new_qty")))
+                    old.try_cast(schemas.QTY).alias("old_qty"), new.cast(schemas.SUM_QTY).alias("new_qty")))
 
 
 def stock_drift(movements: DataFrame, causes: DataFrame, articles: DataFrame, mirror: DataFrame,
@@ -72,7 +72,7 @@ def price_drift(articles: DataFrame, mirror: DataFrame, vat_percent=DEFAULT_VAT_
             .join(a.alias("a"), F.col("m.sku") == F.col("a.sku"), "inner")
             .where(changed)
             .select(F.col("m.shop_id").alias("shop_id"), F.col("m.sku").alias("sku"),
-                    old.cast(schemas.PRICE).alias("old_price"), new.cast(schemas.SUM_PRICE).alias("new_price")))
+                    old.try_cast(schemas.PRICE).alias("old_price"), new.cast(schemas.SUM_PRICE).alias("new_price")))
 
 
 def route_unlinked(stock: DataFrame, price: DataFrame) -> DataFrame:

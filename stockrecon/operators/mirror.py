@@ -95,6 +95,28 @@ def mirror_set_price(mirror: DataFrame, price_changes: DataFrame) -> DataFrame:
                     F.coalesce(F.col("new_value"), F.col("price")).cast(schemas.SUM_PRICE).alias("price")))
 
 
+def apply_changes(mirror: DataFrame, changes: DataFrame, column: str, value: str) -> DataFrame:
+    """Linked rows take the ``value`` of the change found for their own id and SKU as ``column``.
+
+    Unlike an update by id alone, rows that share an id but not a SKU each get what
+    their SKU calls for, so a second look finds nothing left to change.
+    """
+    new = (changes.where(F.col("shop_id").isNotNull() & F.col(value).isNotNull())
+           .groupBy("shop_id", "sku").agg(F.max(value).alias("_new")))
+    return wide(mirror.join(new, ["shop_id", "sku"], "left").withColumn(column, F.coalesce("_new", column)))
+
+
+def wide(mirror: DataFrame) -> DataFrame:
+    """Mirror with room for every balance and gross price."""
+    return conform(mirror, schemas.SUM_QTY, schemas.SUM_PRICE)
+
+
+def add_created(mirror: DataFrame, created: DataFrame) -> DataFrame:
+    """Mirror plus created products whose id no row has."""
+    known = mirror.select("shop_id").where(F.col("shop_id").isNotNull()).distinct()
+    return wide(mirror).unionByName(wide(created.join(known, "shop_id", "left_anti")))
+
+
 PRICE_KEYS = ["_regular_price", "_price"]
 
 

@@ -7,8 +7,6 @@ against a changed source can never send something other than what was logged.
 
 from __future__ import annotations
 
-import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +16,8 @@ from stockrecon import DEFAULT_VAT_PERCENT, DEFAULT_YEAR, schemas
 from stockrecon.operators import catalogue, drift, outbox
 from stockrecon.operators import mirror as mirror_ops
 from stockrecon.operators.shop import shop_current_skus, shop_product_ids, shop_skus
-from stockrecon.plans.versions import write_version
+from stockrecon.plans.mirror import current_mirror, named_run
+from stockrecon.plans.versions import save
 from stockrecon.sources.tables import Tables
 
 ACTIONS = ["remove", "register", "stock", "price", "create"]
@@ -62,10 +61,12 @@ class CycleFrames:
 
 
 def plan_cycle(t: Tables, year: int = DEFAULT_YEAR, vat_percent=DEFAULT_VAT_PERCENT,
-               allow_empty_listing: bool = False, aligned: DataFrame | None = None) -> CycleFrames:
-    """Builds the run's DataFrames.  ``aligned`` may be a saved copy of the aligned
-    mirror, so the three change sets read it instead of recomputing it."""
-    mirror = mirror_ops.conform(t.mirror)
+               allow_empty_listing: bool = False, aligned: DataFrame | None = None,
+               mirror: DataFrame | None = None) -> CycleFrames:
+    """Builds the run's DataFrames from ``mirror``, or from the extract's.  ``aligned``
+    may be a saved copy of the aligned mirror, so the three change sets read it instead
+    of recomputing it."""
+    mirror = mirror_ops.conform(t.mirror) if mirror is None else mirror
     ids = shop_product_ids(t.posts, t.postmeta)
     mirror_ops.require_listing(ids, allow_empty_listing)
     removed = (mirror.where(F.col("shop_id").isNotNull()).join(ids, "shop_id", "left_anti"))
@@ -81,13 +82,13 @@ def plan_cycle(t: Tables, year: int = DEFAULT_YEAR, vat_percent=DEFAULT_VAT_PERC
                        shop_skus(t.posts, t.postmeta, ordered=False))
 
 
-def run_counts(frames: CycleFrames) -> DataFrame:
-    """Rows and linked rows per step; all six steps are always present."""
-    spark = frames.shop_rows.sparkSession
-    found = frames.shop_rows.agg(F.lit("found").alias("step"), F.count(F.lit(1)).alias("n"),
+def run_counts(changes: DataFrame, shop_rows: DataFrame) -> DataFrame:
+    """Rows and linked rows per step of a change log; all six steps are always present."""
+    spark = shop_rows.sparkSession
+    found = shop_rows.agg(F.lit("found").alias("step"), F.count(F.lit(1)).alias("n"),
                                  F.count("shop_id").alias("linked"))
     mapping = F.create_map(*[x for a, s in STEP_OF_ACTION.items() for x in (F.lit(a), F.lit(s))])
-    per_action = (frames.change_log().groupBy("action")
+    per_action = (changes.groupBy("action")
                   .agg(F.count(F.lit(1)).alias("n"), F.count("shop_id").alias("linked"))
                   .select(mapping[F.col("action")].alias("step"), "n", "linked"))
     steps = spark.createDataFrame([(s,) for s in STEPS], "step string")
@@ -99,23 +100,21 @@ def run_counts(frames: CycleFrames) -> DataFrame:
 def run_sync_cycle(spark: SparkSession, data_dir: str, store: str, run_id: str | None = None,
                    year: int = DEFAULT_YEAR, vat_percent=DEFAULT_VAT_PERCENT,
                    allow_empty_listing: bool = False) -> dict[str, str]:
-    """Runs one cycle and writes: the aligned mirror, the change log, per-action
-    counts, the next mirror version, and the outbox of stock, price and create
-    requests.  Returns the written paths."""
-    run_id = run_id or uuid.uuid4().hex[:12]
+    """Runs one cycle from the newest mirror and writes: the aligned mirror, the change
+    log, per-action counts, the next mirror version, and the outbox of stock, price and
+    create requests.  Returns the written paths."""
+    run = named_run("sync", run_id)
     t = Tables(spark, data_dir)
-    first = plan_cycle(t, year, vat_percent, allow_empty_listing)
-    paths = {"aligned": write_version(first.aligned, store, "aligned_mirror", run_id)}
+    first = plan_cycle(t, year, vat_percent, allow_empty_listing, mirror=current_mirror(spark, data_dir, store, run))
+    paths = {"aligned": save(first.aligned, store, "aligned_mirror", run)}
     aligned = spark.read.parquet(paths["aligned"])
     frames = plan_cycle(t, year, vat_percent, allow_empty_listing, aligned=aligned)
     frames.removed, frames.registered = first.removed, first.registered
-    paths["changes"] = write_version(frames.change_log(), store, "changes", run_id)
+    paths["changes"] = save(frames.change_log(), store, "changes", run)
     log = spark.read.parquet(paths["changes"])
-    paths["counts"] = write_version(run_counts(frames), store, "counts", run_id)
+    paths["counts"] = save(run_counts(log, frames.shop_rows), store, "counts", run)
     stock = log.where(F.col("action") == "stock").select("shop_id", "sku", F.col("qty").alias("new_qty"))
     price = log.where(F.col("action") == "price").select("shop_id", "sku", F.col("price").alias("new_price"))
-    nxt = mirror_ops.mirror_set_price(mirror_ops.mirror_set_qty(aligned, stock), price)
-    paths["mirror"] = write_version(mirror_ops.conform(nxt), store, "mirror", run_id)
     creates = log.where(F.col("action") == "create")
     drafts = catalogue.project_draft_product(
         creates.select("sku", F.col("qty"), F.col("price").alias("net_price"))
@@ -124,6 +123,7 @@ def run_sync_cycle(spark: SparkSession, data_dir: str, store: str, run_id: str |
     requests = (outbox.outbox_stock(stock).select("method", "path", "body")
                 .unionByName(outbox.outbox_price(price).select("method", "path", "body"))
                 .unionByName(outbox.outbox_create(drafts)))
-    paths["outbox"] = os.path.join(store, "outbox", f"v={run_id}")
-    requests.write.mode("overwrite").json(paths["outbox"])
+    paths["outbox"] = save(requests, store, "outbox", run, "json")
+    restocked = mirror_ops.apply_changes(aligned, stock, "qty", "new_qty")
+    paths["mirror"] = save(mirror_ops.apply_changes(restocked, price, "price", "new_price"), store, "mirror", run)
     return paths

@@ -10,17 +10,17 @@ in the drift and reappears on the next run.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockrecon import DEFAULT_VAT_PERCENT, DEFAULT_YEAR
+from stockrecon import DEFAULT_VAT_PERCENT, DEFAULT_YEAR, schemas
 from stockrecon.operators import catalogue, drift, outbox
 from stockrecon.operators import mirror as mirror_ops
-from stockrecon.plans.versions import read_latest, write_version
+from stockrecon.plans.mirror import current_mirror, named_run
+from stockrecon.plans.versions import read_latest, save
 from stockrecon.sources import replies
 from stockrecon.sources.tables import Tables
 
@@ -44,18 +44,19 @@ def _acked(changes: DataFrame, acks: DataFrame) -> DataFrame:
 def run_publish_stock(spark: SparkSession, data_dir: str, store: str, sender: Sender,
                       run_id: str | None = None, year: int = DEFAULT_YEAR) -> dict[str, str]:
     """Stock drift -> saved requests -> sent -> acknowledged rows applied to the mirror."""
-    run_id = run_id or uuid.uuid4().hex[:12]
+    run = named_run("stock", run_id)
+    mirror = current_mirror(spark, data_dir, store, run)
     t = Tables(spark, data_dir)
-    changes = drift.stock_drift(t.movements, t.causes, t.articles, t.mirror, year)
-    paths = {"changes": write_version(changes, store, "stock_changes", run_id)}
+    changes = drift.stock_drift(t.movements, t.causes, t.articles, mirror, year)
+    paths = {"changes": save(changes, store, "stock_changes", run)}
     saved = spark.read.parquet(paths["changes"])
-    paths["unlinked"] = write_version(saved.where(F.col("shop_id").isNull()), store, "stock_unlinked", run_id)
-    paths["requests"] = write_version(outbox.outbox_stock(saved), store, "stock_requests", run_id)
+    paths["unlinked"] = save(saved.where(F.col("shop_id").isNull()), store, "stock_unlinked", run)
+    paths["requests"] = save(outbox.outbox_stock(saved), store, "stock_requests", run)
     acks = send(spark.read.parquet(paths["requests"]), sender)
-    paths["acks"] = write_version(acks, store, "stock_acks", run_id)
+    paths["acks"] = save(acks, store, "stock_acks", run)
     applied = _acked(saved, spark.read.parquet(paths["acks"]))
-    nxt = mirror_ops.mirror_set_qty(mirror_ops.conform(t.mirror), applied)
-    paths["mirror"] = write_version(nxt, store, "mirror", run_id)
+    nxt = mirror_ops.apply_changes(mirror, applied, "qty", "new_qty")
+    paths["mirror"] = save(nxt, store, "mirror", run)
     return paths
 
 
@@ -70,55 +71,71 @@ def run_publish_prices(spark: SparkSession, data_dir: str, store: str, run_id: s
                        vat_percent=DEFAULT_VAT_PERCENT) -> dict[str, str]:
     """Writes the new postmeta and mirror versions and reports unlinked drift.  There
     is no cap on the number of changed rows."""
-    run_id = run_id or uuid.uuid4().hex[:12]
+    run = named_run("prices", run_id)
+    mirror = current_mirror(spark, data_dir, store, run)
     t = Tables(spark, data_dir)
-    changes = drift.price_drift(t.articles, t.mirror, vat_percent)
-    paths = {"changes": write_version(changes, store, "price_changes", run_id)}
+    changes = drift.price_drift(t.articles, mirror, vat_percent)
+    paths = {"changes": save(changes, store, "price_changes", run)}
     saved = spark.read.parquet(paths["changes"])
-    paths["unlinked"] = write_version(saved.where(F.col("shop_id").isNull()), store, "price_unlinked", run_id)
-    paths["postmeta"] = write_version(mirror_ops.postmeta_set_price(t.postmeta, saved), store, "postmeta", run_id)
-    paths["mirror"] = write_version(mirror_ops.mirror_set_price(mirror_ops.conform(t.mirror), saved),
-                                    store, "mirror", run_id)
+    paths["unlinked"] = save(saved.where(F.col("shop_id").isNull()), store, "price_unlinked", run)
+    paths["postmeta"] = save(mirror_ops.postmeta_set_price(t.postmeta, saved), store, "postmeta", run)
+    paths["mirror"] = save(mirror_ops.apply_changes(mirror, saved, "price", "new_price"), store, "mirror", run)
     return paths
 
 
 def create_drafts(movements: DataFrame, causes: DataFrame, articles: DataFrame, mirror: DataFrame,
-                  year: int = DEFAULT_YEAR, already_sent: DataFrame | None = None,
-                  size: int = outbox.CREATE_BATCH) -> DataFrame:
-    """Create request bodies ``(batch, n, body)`` for new products, leaving out SKUs
-    listed in ``already_sent`` so that no SKU is created twice."""
+                  year: int = DEFAULT_YEAR, size: int = outbox.CREATE_BATCH) -> DataFrame:
+    """Create request bodies ``(batch, n, body)`` for new products."""
     products = catalogue.new_products(movements, causes, articles, mirror, year)
-    if already_sent is not None:
-        products = products.join(already_sent.select("sku").distinct(), "sku", "left_anti")
     return outbox.create_batches(catalogue.project_draft_product(products), size)
 
 
+def created_or_offered(new_products: DataFrame, created: DataFrame) -> DataFrame:
+    """What became of requested products: each one that the shop created, and those to
+    offer again because no created product has their SKU."""
+    types = lambda outcome, shop_id, price: [F.lit(outcome).alias("outcome"), shop_id.cast("bigint").alias("shop_id"), "sku",
+                                             F.col("qty").cast(schemas.SUM_QTY).alias("qty"), F.col(price).cast(schemas.SUM_PRICE).alias("price")]
+    open_products = new_products.join(created.select(F.col("sku").alias("_sku")).distinct(), F.col("sku") == F.col("_sku"), "left")
+    return (created.select(*types("created", F.col("shop_id"), "price"))
+            .unionByName(open_products.where(F.col("_sku").isNull()).select(*types("offer", F.lit(None), "net_price"))))
+
+
 def run_create_drafts(spark: SparkSession, data_dir: str, store: str, run_id: str | None = None,
                       year: int = DEFAULT_YEAR) -> dict[str, str]:
-    """Saves create bodies and records their SKUs as sent before anything is posted."""
-    run_id = run_id or uuid.uuid4().hex[:12]
+    """Saves create bodies for new products before anything is posted.
+
+    Left out are SKUs that the shop has created and SKUs whose request is still open.  A
+    retry returns the saved bodies.
+    """
+    run = named_run("create", run_id)
     t = Tables(spark, data_dir)
-    sent = read_latest(spark, store, "sent_skus")
-    bodies = create_drafts(t.movements, t.causes, t.articles, t.mirror, year, sent)
-    paths = {"bodies": write_version(bodies, store, "create_bodies", run_id)}
-    new_skus = catalogue.new_products(t.movements, t.causes, t.articles, t.mirror, year).select("sku")
-    all_sent = new_skus if sent is None else sent.select("sku").unionByName(new_skus).distinct()
-    paths["sent_skus"] = write_version(all_sent, store, "sent_skus", run_id)
+    products = catalogue.new_products(t.movements, t.causes, t.articles, current_mirror(spark, data_dir, store, run), year)
+    waiting = read_latest(spark, store, "open_creates", run)
+    for skus in (waiting, read_latest(spark, store, "created_skus")):
+        if skus is not None:
+            products = products.join(skus.select("sku"), "sku", "left_anti")
+    paths = {"products": save(products, store, "create_products", run)}
+    offered = spark.read.parquet(paths["products"])
+    paths["bodies"] = save(outbox.create_batches(catalogue.project_draft_product(offered)), store, "create_bodies", run)
+    asked = offered.select("sku")
+    paths["open"] = save(asked if waiting is None else waiting.union(asked), store, "open_creates", run)
     return paths
 
 
-def run_record_created(spark: SparkSession, data_dir: str, store: str, run_id: str | None = None,
-                       mirror: DataFrame | None = None) -> dict[str, str]:
-    """Quarantines bad replies, reports failed items and appends created products
-    (ids the mirror does not carry yet) to a new mirror version."""
-    run_id = run_id or uuid.uuid4().hex[:12]
-    t = Tables(spark, data_dir)
-    r = t.create_replies
-    paths = {"quarantine": write_version(replies.quarantine_replies(r), store, "reply_quarantine", run_id),
-             "failed": write_version(replies.failed_items(r), store, "reply_failed_items", run_id)}
-    base = mirror_ops.conform(mirror if mirror is not None else t.mirror)
+def run_record_created(spark: SparkSession, data_dir: str, store: str, run_id: str | None = None) -> dict[str, str]:
+    """Adds created products to the newest mirror, once the replies to all requests are in.
+
+    Quarantines unreadable replies and reports failed items.  Only SKUs in accepted
+    replies count as created; no request stays open, so the others are offered again.
+    """
+    run = named_run("record", run_id)
+    r = Tables(spark, data_dir).create_replies
+    paths = {"quarantine": save(replies.quarantine_replies(r), store, "reply_quarantine", run),
+             "failed": save(replies.failed_items(r), store, "reply_failed_items", run)}
     created = replies.record_created(r)
-    known = base.select("shop_id").where(F.col("shop_id").isNotNull()).distinct()
-    nxt = base.unionByName(mirror_ops.conform(created.join(known, "shop_id", "left_anti")))
-    paths["mirror"] = write_version(nxt, store, "mirror", run_id)
+    paths["mirror"] = save(mirror_ops.add_created(current_mirror(spark, data_dir, store, run), created), store, "mirror", run)
+    known = read_latest(spark, store, "created_skus", run)
+    skus = created.select("sku")
+    paths["created"] = save((skus if known is None else skus.union(known)).distinct(), store, "created_skus", run)
+    paths["open"] = save(skus.limit(0), store, "open_creates", run)
     return paths

@@ -1,60 +1,64 @@
 """Versioned tables in a shared store folder.
 
 Parquet files cannot be updated in place, so each run writes the next version of a
-table into its own folder ``<store>/<table>/v=<version>``.  A version is written
-once; readers pick the highest complete version.  Version names are given by the
-caller (a run id or a micro-batch id), which makes a replayed write land in the same
-folder and replace the same files.
+table into its own folder ``<store>/<table>/v=<number>-<run>``.  Numbers increase, and
+the highest complete version is the newest.  A run writes a table once: a retry under
+the same run id finds what is saved and does not write again.  A half-written version
+is left aside and its number is not used again.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockrecon import schemas
 
+@dataclass(frozen=True, order=True)
+class Version:
+    number: int
+    run: str
+    complete: bool
+    path: str
 
-def version_path(store: str, table: str, version: int | str) -> str:
-    return os.path.join(store, table, f"v={version}")
 
-
-def write_version(df: DataFrame, store: str, table: str, version: int | str,
-                  partition_by: list[str] | None = None) -> str:
-    """Writes one version (overwriting a half-written attempt of the same version)."""
-    path = version_path(store, table, version)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
-def _versions(spark: SparkSession, store: str, table: str) -> list[str]:
-    root = os.path.join(store, table)
+def versions(spark: SparkSession, store: str, table: str) -> list[Version]:
+    """All versions of a table, the oldest first."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    root = jvm.org.apache.hadoop.fs.Path(os.path.join(store, table))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
         return []
     found = []
-    for status in fs.listStatus(hpath):
+    for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(name[2:])
-    return sorted(found, key=lambda v: (len(v), v))
+        if name.startswith("v="):
+            number, run = name[2:].split("-", 1)
+            complete = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append(Version(int(number), run, complete, os.path.join(store, table, name)))
+    return sorted(found)
 
 
-def latest_version(spark: SparkSession, store: str, table: str) -> str | None:
-    found = _versions(spark, store, table)
-    return found[-1] if found else None
+def saved(spark: SparkSession, store: str, table: str, run: str) -> str | None:
+    """The folder in which this run has already saved the table."""
+    return next((v.path for v in versions(spark, store, table) if v.complete and v.run == run), None)
+
+
+def save(df: DataFrame, store: str, table: str, run: str, kind: str = "parquet") -> str:
+    """Writes the run's version of a table, unless the run has one, and returns its folder."""
+    spark = df.sparkSession
+    if path := saved(spark, store, table, run):
+        return path
+    number = max((v.number for v in versions(spark, store, table)), default=0) + 1
+    path = os.path.join(store, table, f"v={number:08d}-{run}")
+    df.write.format(kind).save(path)
+    return path
 
 
-def read_latest(spark: SparkSession, store: str, table: str) -> DataFrame | None:
-    v = latest_version(spark, store, table)
-    if v is None:
-        return None
-    schema = schemas.TABLES.get(table)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(store, table, v))
+def read_latest(spark: SparkSession, store: str, table: str, run: str | None = None) -> DataFrame | None:
+    """The newest version, or None.  With ``run``, the one that this run started from."""
+    found = [v for v in versions(spark, store, table) if v.complete]
+    own = min((v.number for v in found if v.run == run), default=None)
+    found = [v for v in found if own is None or v.number < own]
+    return spark.read.parquet(found[-1].path) if found else None

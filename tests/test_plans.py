@@ -4,11 +4,14 @@ import json
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from stockrecon import jobs, schemas
-from stockrecon.plans import cycle, ingest, publish
-from stockrecon.plans.versions import read_latest
+from stockrecon.operators import drift
+from stockrecon.operators.mirror import EmptyShopListing
+from stockrecon.plans import cycle, ingest, mirror, publish
+from stockrecon.plans.versions import read_latest, save
 from stockrecon.sources.tables import Tables, read_table
 from tests.conftest import data_root
 
@@ -46,7 +49,6 @@ def test_publish_stock_applies_only_acknowledged(spark, scratch_dir):
     assert acks.count() == jobs.publish_stock(spark, sf()).count()
     t = Tables(spark, sf())
     left = jobs.stock_drift(spark, sf()).where(F.col("shop_id").isNotNull())
-    from stockrecon.operators import drift
     after = drift.stock_drift(t.movements, t.causes, t.articles, spark.read.parquet(paths["mirror"]))
     linked_after = {r["shop_id"] for r in after.where(F.col("shop_id").isNotNull()).collect()}
     assert linked_after == {r["shop_id"] for r in left.collect() if r["shop_id"] % 2 == 1}
@@ -83,7 +85,14 @@ def test_create_drafts_never_repeat_a_sku(spark, scratch_dir):
     assert spark.read.parquet(first["bodies"]).count() > 0
     second = publish.run_create_drafts(spark, sf(), scratch_dir, run_id="2")
     assert spark.read.parquet(second["bodies"]).count() == 0
-    assert read_latest(spark, scratch_dir, "sent_skus").count() == spark.read.parquet(first["sent_skus"]).count()
+    retry = publish.run_create_drafts(spark, sf(), scratch_dir, run_id="1")
+    assert retry == first
+    # once the replies are in, products that the shop did not create are offered again
+    publish.run_record_created(spark, sf(), scratch_dir)
+    third = publish.run_create_drafts(spark, sf(), scratch_dir)
+    offered = {r["sku"] for r in spark.read.parquet(third["products"]).collect()}
+    outcome = jobs.create_products(spark, sf())
+    assert offered == {r["sku"] for r in outcome.where("outcome = 'offer'").collect()}
 
 
 def test_record_created_appends_new_ids(spark, scratch_dir):
@@ -101,3 +110,59 @@ def test_publish_prices_run(spark, scratch_dir):
     assert pm.count() == read_table(spark, sf(), "postmeta").count()
     unlinked = spark.read.parquet(paths["unlinked"])
     assert unlinked.where(F.col("shop_id").isNotNull()).count() == 0
+
+
+def accept_all(batch: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"shop_id": batch["shop_id"], "ok": True})
+
+
+def test_jobs_build_on_each_other(spark, scratch_dir):
+    """A day's jobs leave no linked drift, give the expected mirror, and a sync cycle then finds nothing."""
+    t = Tables(spark, sf())
+    mirror.run_reconcile_mirror(spark, sf(), scratch_dir)
+    publish.run_publish_stock(spark, sf(), scratch_dir, accept_all)
+    publish.run_publish_prices(spark, sf(), scratch_dir)
+    now = mirror.current_mirror(spark, sf(), scratch_dir)
+    linked = F.col("shop_id").isNotNull()
+    assert drift.stock_drift(t.movements, t.causes, t.articles, now).where(linked).count() == 0
+    assert drift.price_drift(t.articles, now).where(linked).count() == 0
+    first = cycle.run_sync_cycle(spark, sf(), scratch_dir)
+    publish.run_record_created(spark, sf(), scratch_dir)
+    expected, got = jobs.current_mirror(spark, sf()), read_latest(spark, scratch_dir, "mirror")
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+    assert spark.read.parquet(first["changes"]).where(linked & F.col("action").isin("remove", "register")).count() == 0
+
+
+def test_a_second_sync_cycle_finds_no_linked_change(spark, scratch_dir):
+    cycle.run_sync_cycle(spark, sf(), scratch_dir)
+    second = cycle.run_sync_cycle(spark, sf(), scratch_dir)
+    assert spark.read.parquet(second["changes"]).where(F.col("shop_id").isNotNull()).count() == 0
+
+
+def test_newest_version_goes_by_number_and_retries_write_once(spark, scratch_dir):
+    one = lambda n: spark.range(n)
+    first = save(one(1), scratch_dir, "numbers", "zz")
+    save(one(2), scratch_dir, "numbers", "aa")
+    assert read_latest(spark, scratch_dir, "numbers").count() == 2
+    assert save(one(3), scratch_dir, "numbers", "zz") == first and spark.read.parquet(first).count() == 1
+    assert read_latest(spark, scratch_dir, "numbers", "aa").count() == 1
+    assert read_latest(spark, scratch_dir, "numbers", "zz") is None
+
+
+def test_reconcile_and_backfill_write_versions_and_counts(spark, scratch_dir):
+    paths = mirror.run_reconcile_mirror(spark, sf(), scratch_dir)
+    ids = lambda df: {r["shop_id"] for r in df.select("shop_id").collect()} - {None}
+    before, after = ids(read_table(spark, sf(), "mirror")), ids(spark.read.parquet(paths["mirror"]))
+    assert {r["step"]: r["n"] for r in spark.read.parquet(paths["counts"]).collect()} == {"added": len(after - before), "removed": len(before - after)}
+    filled = mirror.run_backfill_mirror(spark, sf(), scratch_dir)
+    assert ids(spark.read.parquet(filled["mirror"])) >= after
+    assert spark.read.parquet(filled["quarantine"]).count() == jobs.quarantined_pages(spark, sf()).count()
+
+
+def test_an_empty_shop_listing_writes_nothing(spark, scratch_dir):
+    for name in ("mirror", "posts", "postmeta"):
+        table = read_table(spark, sf(), name)
+        (table if name == "mirror" else table.limit(0)).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    with pytest.raises(EmptyShopListing):
+        mirror.run_reconcile_mirror(spark, scratch_dir, os.path.join(scratch_dir, "store"))
+    assert read_latest(spark, os.path.join(scratch_dir, "store"), "mirror") is None
