@@ -2,14 +2,13 @@
 
 Jobs that cut lineage, keep streaming state or write versions need a folder every
 executor can reach.  That folder is the one the cluster names in
-``spark.checkpoint.dir``.  Only a local session (tests, a laptop) gets a fresh
-temporary folder when the setting is absent.
+``spark.checkpoint.dir``.  Only a local session (tests, a laptop) gets a fresh folder
+below its warehouse when the setting is absent.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +39,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Read from ``spark.checkpoint.dir``.  When unset, a local session gets a new
-    temporary folder (and the setting is filled in); a cluster session fails,
+    folder below its warehouse (and the setting is filled in); a cluster session fails,
     because a machine-local folder would be lost with its executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -56,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="stockrecon-")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"_work-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

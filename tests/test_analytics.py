@@ -57,15 +57,33 @@ def test_barcode_clusters_long_chain(spark):
     assert got == {i: (1, 12) for i in range(1, 13)}
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Keeps small partitions apart, so that balances are carried from range to range."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_running_balance_with_forced_slices(spark, data):
+def test_running_balance_over_several_ranges(spark, many_ranges, data):
     d = os.path.join(data_root(), data)
     t = Tables(spark, d)
-    got = spark_rows(analytics.stock_history(t.movements, t.causes, slice_rows=50))
+    got = spark_rows(analytics.stock_history(t.movements, t.causes))
     want = duck_rows(d, sql.load_all()["stock_history"])
     assert diff(got, want) == ([], [])
 
 
+def test_running_balance_of_one_sku_with_one_timestamp(spark, many_ranges):
+    moved = F.timestamp_seconds(F.lit(1_770_000_000))
+    movements = spark.range(1, 4001).select(
+        F.col("id").alias("movement_id"), F.lit(2026).alias("year"), F.lit("A").alias("sku"), F.lit("W").alias("warehouse"),
+        F.lit("IN").alias("cause"), F.lit(1).cast("decimal(18,3)").alias("qty"), moved.alias("moved_at"), moved.alias("loaded_at"))
+    causes = spark.createDataFrame([("IN", "xxx+", "")], schemas.CAUSES)
+    history = analytics.stock_history(movements, causes)
+    assert history.where("balance = movement_id").count() == 4000
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_approx_distinct_skus(spark, data):
     d = os.path.join(data_root(), data)
@@ -105,13 +123,11 @@ def test_demand_forecast_matches_pandas(spark):
     flow = analytics.monthly_stock_flow(t.movements, t.causes).toPandas()
     flow["month"] = pd.to_datetime(flow["month"])
     last = flow["month"].max()
-    target = last + pd.DateOffset(months=1)
     want = {}
     for sku, g in flow.groupby("sku"):
-        out = {((target.year - m.year) * 12 + target.month - m.month): o for m, o in zip(g["month"], g["outbound"])}
-        hist = sum(v for k, v in out.items() if 1 <= k <= 12)
-        if hist > 0:
-            want[sku] = (sum(out.get(i + 1, D(0)) * w for i, w in enumerate((3, 2, 1))) / 6)
+        ages = [(last.year - m.year) * 12 + last.month - m.month for m in g["month"]]
+        if sum(g["outbound"]) > 0:  # however long ago
+            want[sku] = sum(o * D("0.5") ** (age + 1) for age, o in zip(ages, g["outbound"]))
     got = {r["sku"]: r["forecast_qty"] for r in analytics.demand_forecast(t.movements, t.causes).collect()}
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) <= D("0.001") for k in want)
