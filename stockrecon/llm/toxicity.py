@@ -2,8 +2,9 @@
 
 The lexicon is a set of word beginnings that labelled abusive texts use far more often
 than others.  A Levenshtein automaton walks the lexicon's trie along each word and finds
-terms with up to one misspelling.  The window of text around a find tells whether the
-term is quoted or reported, or thrown at somebody.
+terms with up to one misspelling; words that look alike but that clean texts use are no
+finds.  The window of text around a find tells whether the term is quoted or reported, or
+thrown at somebody.
 """
 
 from __future__ import annotations
@@ -20,14 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockrecon.llm.batches import append_columns, slices
+from stockrecon.session import written
 
-WORD = re.compile(r"[^\W\d_]+")
-STEM_LENGTHS = range(4, 10)
+LETTERS = re.compile(r"[^\W\d_]+")
+# digits and signs can stand for letters
+WORD = re.compile(r"[@$]?[^\W_]+(?:[@$!*#+|]+[^\W_]+)*")
+STEM_LENGTHS = range(4, 13)
 # labelled rows of each kind that the lexicon and the weights are learned from
 TRAINING_ROWS = 3000
 TERMS = 100
 # a misspelling is accepted in terms of this length and more
-FUZZY_LENGTH = 6
+FUZZY_LENGTH = 5
+# how much a misspelled find counts against an exact one
+MISSPELLED_SHARE = 0.8
 WINDOW = 60
 QUOTED_SHARE = 0.3
 REMEMBERED = 800_000
@@ -39,10 +45,12 @@ class FuzzyLexicon:
     """Finds terms at the beginning of words, with at most one edit.
 
     A state is a set of (trie node, edits so far): the automaton for one edit and the trie
-    advance together.  States are built when a text first needs them.
+    advance together.  States are built when a text first needs them.  Spellings in
+    ``ordinary`` are words of their own and no misspelled terms.
     """
 
-    def __init__(self, terms: dict[str, float]):
+    def __init__(self, terms: dict[str, float], ordinary: frozenset[str] = frozenset()):
+        self.ordinary = ordinary
         self.children: list[dict[str, int]] = [{}]
         self.term: list[str | None] = [None]
         self.reach = [0]  # length of the longest term below a node
@@ -73,49 +81,62 @@ class FuzzyLexicon:
         for node, edits in state:
             if (child := self.children[node].get(c)) is not None:
                 after.add((child, edits))
-            if not edits and node and self.reach[node] >= FUZZY_LENGTH:  # the first letter is always right
-                after.add((node, 1))
-                after.update((other, 1) for other in self.children[node].values())
+            # only a digit or a sign stands for a first letter
+            if not edits and (node or c == "#") and self.reach[node] >= FUZZY_LENGTH:
+                after.update((other, 1) for other in self.children[node].values() if self.reach[other] >= FUZZY_LENGTH)
+                if node:
+                    after.add((node, 1))
         return self._close(after) if after else frozenset()
 
-    def find(self, word: str) -> tuple[str, int] | None:
-        """The term that the word begins with and its edits; exact terms come first."""
+    def match(self, word: str) -> tuple[str, int, str] | None:
+        """The term that the word begins with, its edits and its spelling; exact terms come first.
+
+        More letters can follow a misspelled term only if its last letter is right.
+        """
         state, best = self.start, None
-        for c in word:
+        for end, letter in enumerate(word, 1):
             known = self.steps.setdefault(state, {})
-            c = c if c in self.letters else ""
+            c = letter if letter in self.letters else "" if letter.isalpha() else "#"
             if (after := known.get(c)) is None:
                 after = known[c] = self._step(state, c)
             state = after
             if not state:
                 break
             for node, edits in state:
-                if (term := self.term[node]) and (not edits or len(term) >= FUZZY_LENGTH):
-                    if not edits:
-                        return term, 0
-                    best = best or (term, 1)
+                if not (term := self.term[node]):
+                    continue
+                if not edits:
+                    return term, 0, term
+                if len(term) >= FUZZY_LENGTH and (end == len(word) or letter == term[-1]) and word[:end] not in self.ordinary:
+                    best = min(best or (term, 1, word[:end]), (term, 1, word[:end]))
         return best
 
+    def find(self, word: str) -> tuple[str, int] | None:
+        """The term in a word and its edits; parts between digits and signs count as words too."""
+        parts = [word] if word.isalpha() else [word, *LETTERS.findall(word)]
+        return min((m[:2] for p in parts if (m := self.match(p))), key=lambda m: m[1], default=None)
+
 
 @dataclass(frozen=True)
 class Model:
-    """Terms with their weights, and the weights of a text's features."""
+    """Terms with their weights, the weights of a text's features, and ordinary words like terms."""
 
     terms: dict[str, float]
     weights: tuple[float, ...]
+    ordinary: frozenset[str] = frozenset()
 
 
 class Finder:
     """Turns texts into features; remembers what it found for each word."""
 
-    def __init__(self, terms: dict[str, float]):
-        self.terms, self.lexicon = terms, FuzzyLexicon(terms)
+    def __init__(self, terms: dict[str, float], ordinary: frozenset[str] = frozenset()):
+        self.terms, self.lexicon = terms, FuzzyLexicon(terms, ordinary)
         self.words: dict[str, tuple[str, int] | None] = {}
 
     def features(self, text: str | None) -> list[float]:
-        """Exact finds, misspelled finds, finds among 100 words and finds close together.
+        """Finds, finds among 100 words and finds close together.
 
-        Each find counts by its term's weight, less where it is quoted or reported.
+        Each find counts by its term's weight, less where it is misspelled, quoted or reported.
         """
         lower = (text or "").lower()
         words = WORD.findall(lower)
@@ -127,8 +148,8 @@ class Finder:
             self.words[w] = self.lexicon.find(w)
         found = {w for w in set(words) if self.words[w]}
         if not found:
-            return [0.0] * 4
-        exact = fuzzy = close = 0.0
+            return [0.0] * 3
+        total = close = 0.0
         before = -10 * WINDOW
         for m in WORD.finditer(lower):
             if m[0] not in found:
@@ -136,12 +157,11 @@ class Finder:
             term, edits = self.words[m[0]]
             weight = self.terms[term] * (QUOTED_SHARE if self._quoted(lower, *m.span()) else 1)
             if edits:
-                fuzzy += weight
-            else:
-                exact += weight
-                close += weight * (m.start() - before <= 2 * WINDOW)
-                before = m.start()
-        return [math.log1p(exact), math.log1p(fuzzy), math.log1p(100 * exact / len(words)), math.log1p(close)]
+                weight *= MISSPELLED_SHARE
+            total += weight
+            close += weight * (m.start() - before <= 2 * WINDOW)
+            before = m.start()
+        return [math.log1p(total), math.log1p(100 * total / len(words)), math.log1p(close)]
 
     @staticmethod
     def _quoted(text: str, start: int, end: int) -> bool:
@@ -158,7 +178,7 @@ def _stem_counts(sample: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist()):
-                    words = set(WORD.findall((text or "").lower()))
+                    words = set(LETTERS.findall((text or "").lower()))
                     seen[toxic].update({w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n})
         stems = list(seen[0].keys() | seen[1].keys())
         for i in range(0, len(stems), 100_000):
@@ -170,8 +190,38 @@ def _stem_counts(sample: DataFrame) -> DataFrame:
             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
+def _ordinary(sample: DataFrame, terms: dict[str, float], n_toxic: int, n_clean: int) -> frozenset[str]:
+    """Spellings one edit from a term that are at least as common in clean texts.
+
+    One clean text alone can hold a misspelled term itself.
+    """
+
+    def count(batches):
+        lexicon, words = FuzzyLexicon(terms), {}
+        seen = {0: Counter(), 1: Counter()}
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist()):
+                    own = set(LETTERS.findall((text or "").lower()))
+                    if len(words) > REMEMBERED:
+                        words.clear()
+                    words.update((w, lexicon.match(w)) for w in own.difference(words))
+                    seen[toxic].update({m[2] for w in own if (m := words[w]) and m[1]})
+        found = list(seen[0].keys() | seen[1].keys())
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), *(pa.array([seen[k][s] for s in found], pa.int64()) for k in (1, 0))],
+                                         names=["spelling", "toxic", "clean"])
+
+    counts = (sample.select("text", "toxic").mapInArrow(count, "spelling string, toxic bigint, clean bigint")
+              .groupBy("spelling").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    common = F.col("clean") * F.lit(n_toxic) >= F.col("toxic") * F.lit(n_clean)
+    return frozenset(r["spelling"] for r in counts.where((F.col("clean") > 1) & common).collect())
+
+
 def _choose(stems: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
-    """The stems that tell most about abuse, none of them the beginning of another."""
+    """The stems that tell most about abuse, none of them the beginning of another.
+
+    Of stems that tell equally much, the longest is taken: misspelling shows in whole words.
+    """
     p, q = F.col("toxic") / F.lit(max(1, n_toxic)), F.col("clean") / F.lit(max(1, n_clean))
     middle = (p + q) / 2
     gain = lambda x: F.when(x > 0, x * F.log(x / middle)).otherwise(0.0)
@@ -179,7 +229,7 @@ def _choose(stems: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
     tells = gain(p) + gain(q) + F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - middle))).otherwise(0.0) + F.when(
         q < 1, (1 - q) * F.log((1 - q) / (1 - middle))).otherwise(0.0)
     best = (stems.where((F.col("toxic") >= 3) & (p > 3 * q)).select("stem", tells.alias("tells"), p.alias("p"), q.alias("q"))
-            .orderBy(F.desc("tells"), "stem").limit(20 * TERMS).collect())
+            .orderBy(F.desc("tells"), F.desc(F.length("stem")), "stem").limit(20 * TERMS).collect())
     terms: dict[str, float] = {}
     for row in best:
         if len(terms) < TERMS and row["tells"] > 0.01 and not any(t.startswith(row["stem"]) or row["stem"].startswith(t) for t in terms):
@@ -217,21 +267,23 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str
     chosen = few[0].union(few[1])
     sample = (docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
               .select("text", "toxic"))
+    sample = written(sample, "toxicity-sample")
     taken = {k: min(n, training_rows) for k, n in sizes.items()}
     terms = _choose(_stem_counts(sample), taken[1], taken[0])
-    rows = _with_features(sample, terms).select("toxic", "features").collect()  # bounded by the sample
+    ordinary = _ordinary(sample, terms, taken[1], taken[0]) if terms else frozenset()
+    rows = _with_features(sample, terms, ordinary).select("toxic", "features").collect()  # bounded by the sample
     if not terms or len({r["toxic"] for r in rows}) < 2:
         return Model({}, ())
     x = np.array([[1.0, *r["features"]] for r in rows])
     y = np.array([r["toxic"] for r in rows], dtype=float)
     # the sample has as many rows of each kind; weights bring back their true shares
     share = {k: sizes[k] / sum(sizes.values()) * len(y) / max(1, (y == k).sum()) for k in (0, 1)}
-    return Model(terms, tuple(_fit(x, y, np.where(y == 1, share[1], share[0])).tolist()))
+    return Model(terms, tuple(_fit(x, y, np.where(y == 1, share[1], share[0])).tolist()), ordinary)
 
 
-def _with_features(docs: DataFrame, terms: dict[str, float], text: str = "text") -> DataFrame:
+def _with_features(docs: DataFrame, terms: dict[str, float], ordinary: frozenset[str], text: str = "text") -> DataFrame:
     def make():
-        finder = Finder(terms)
+        finder = Finder(terms, ordinary)
         return lambda texts: [pa.array([finder.features(t) for t in texts], pa.list_(pa.float64()))]
 
     return append_columns(docs, text, [T.StructField("features", T.ArrayType(T.DoubleType()))], make)
@@ -244,8 +296,8 @@ def score(docs: DataFrame, model: Model, text: str = "text", name: str = "score"
     text without any find.  A column already named like ``name`` is replaced.
     """
     def make():
-        finder = Finder(model.terms)
-        weights = np.array(model.weights or (-30.0, 0, 0, 0, 0))
+        finder = Finder(model.terms, model.ordinary)
+        weights = np.array(model.weights or (-30.0, 0, 0, 0))
 
         def run(texts):
             x = np.array([[1.0, *finder.features(t)] for t in texts])

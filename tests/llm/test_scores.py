@@ -44,6 +44,29 @@ def test_misspelled_terms_are_found_and_quoted_ones_count_less(spark, model):
     assert finder.features('They said "blarghead" and left.')[0] < finder.features("You are a blarghead and vile.")[0]
 
 
+def test_texts_with_misspelled_terms_only_are_abusive(spark, model):
+    """The misspelled words are made up for the test."""
+    assert set(INSULTS) <= set(model.terms)
+    wrong = dict(zip(INSULTS, ["blrghead", "sn0twaffle", "gromb!efink"]))
+
+    def misspelled(i):
+        text = abusive(i)
+        for right, other in wrong.items():
+            text = text.replace(right, other)
+        return text
+
+    assert min(scores(spark, model, [misspelled(i) for i in range(1000, 1040)])) > 0.7
+
+
+def test_ordinary_words_like_terms_are_no_finds(spark):
+    """``crown`` is one edit from ``clown``; clean texts use it."""
+    texts = [f"{prose(i, 40)} {'you clown you clown' if i % 4 == 0 else 'the crown and crowns'}" for i in range(1, 401)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(1, 401)], "doc_id bigint, toxic int")
+    learned = toxicity.learn(documents(spark, texts), labels)
+    crown, clown = scores(spark, learned, [prose(1, 40) + " crowned crown crown", prose(1, 40) + " you cl0wn you clwn"])
+    assert crown < 0.3 and clown > 0.7
+
+
 def test_odd_rows_have_scores(spark, model):
     found = scores(spark, model, odd_texts())
     assert len(found) == 10 and all(0 <= s < 0.7 for s in found)
