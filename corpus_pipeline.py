@@ -55,10 +55,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample of documents whose tokens are balanced by source, language and topic."""
+    """A sample of documents whose tokens are balanced by source, language and topic.
+
+    No document is in it twice, so very rare kinds can stay below their targets.
+    """
     text = F.col("text")
     mixed = mixing.mix(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic(text)},
-                       mixing.token_estimate(text))
+                       mixing.token_estimate(text), repeat=False)
     return mixed.where("sampled").select(docs.columns)
 
 

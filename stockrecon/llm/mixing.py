@@ -2,8 +2,9 @@
 
 Shares are given for each property on its own, such as source, language and topic.
 Iterative proportional fitting scales the token weight of every combination of
-properties until each property's shares fit.  The weights then become probabilities that
-keep a wanted number of tokens, and each document is drawn by a hash of its id.
+properties until each property's shares fit.  The weights then become expected copies
+that add up to a wanted number of tokens: whole copies are certain, and a hash of the
+document's id draws the rest.
 """
 
 from __future__ import annotations
@@ -83,26 +84,34 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sweeps: int = SWEEPS,
     return fitted.drop("share", "off")
 
 
-def calibrate(cells: DataFrame, keep: float) -> DataFrame:
-    """``cells`` with ``probability`` = min(1, c * weight), c keeping ``keep`` of all tokens.
+def calibrate(cells: DataFrame, keep: float, repeat: bool = True) -> DataFrame:
+    """``cells`` with ``expected`` copies of each document, c * weight, c keeping ``keep`` of all tokens.
 
+    Rare values can need more than one copy.  Without ``repeat`` there is at most one, and
     c is searched on a grid of 64 steps at a time; each grid is one aggregation.
     """
-    total, least, top = cells.agg(F.sum("tokens"), F.min(F.when(F.col("weight") > 0, F.col("weight"))), F.max("weight")).first()
-    if not total or not top:
-        return cells.withColumn("probability", F.lit(0.0))
+    total, weighted, least = cells.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col("weight")),
+                                       F.min(F.when(F.col("weight") > 0, F.col("weight")))).first()
+    if not total or not weighted:
+        return cells.withColumn("expected", F.lit(0.0))
+    if repeat:
+        return cells.withColumn("expected", F.lit(keep * total / weighted) * F.col("weight"))
     low, step = 0.0, 1.0 / least / 64
     for _ in range(4):
         grid = cells.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(64))))
         kept = grid.groupBy("i").agg(F.sum(F.col("tokens") * F.least(F.lit(1.0), (F.lit(low) + F.col("i") * F.lit(step)) * F.col("weight"))).alias("kept"))
         under = kept.where(F.col("kept") <= F.lit(keep * total)).agg(F.max("i")).first()[0] or 0
         low, step = low + under * step, step / 64
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.lit(low + step) * F.col("weight")))
+    return cells.withColumn("expected", F.least(F.lit(1.0), F.lit(low + step) * F.col("weight")))
 
 
 def mix(docs: DataFrame, properties: dict[str, Column], tokens: Column, id_col: str = "doc_id", keep: float = 0.7,
-        targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
-    """``docs`` with ``weight``, ``probability`` and ``sampled``.
+        targets: dict[str, DataFrame] | None = None, seed: int = 0, repeat: bool = True) -> DataFrame:
+    """``docs`` with ``weight``, ``probability``, ``copies`` and ``sampled``.
+
+    ``copies`` says how often a document is in the sample, ``sampled`` whether it is there
+    at all and ``probability`` how likely that was.  Without ``repeat`` no document is there
+    twice, and values that need copies stay below their targets.
 
     ``properties`` names the columns to balance; a null value is a value of its own.
     Without ``targets`` large values are lowered and small ones raised, by
@@ -111,12 +120,16 @@ def mix(docs: DataFrame, properties: dict[str, Column], tokens: Column, id_col:
     runs agree.  Columns already named like a result are replaced.
     """
     names = [f"_by_{p}" for p in properties]
-    kept = docs.drop("weight", "probability", "sampled")
+    kept = docs.drop("weight", "probability", "copies", "sampled")
     marked = kept.withColumns({n: F.coalesce(c.cast("string"), F.lit(NOTHING)) for n, c in zip(names, properties.values())})
     cells = written(marked.groupBy(*names).agg(F.sum(tokens).alias("tokens")), "mixing-cells")
     wanted = {n: (targets[p].select(F.coalesce(F.col(p).cast("string"), F.lit(NOTHING)).alias(n), "target") if targets and p in targets
                   else written(flattened_targets(cells, n), "mixing-targets")) for n, p in zip(names, properties)}
-    fitted = calibrate(rake(cells, wanted), keep).drop("tokens")
+    fitted = calibrate(rake(cells, wanted), keep, repeat).drop("tokens")
     # 53 bits of the hash are a fraction that a double holds exactly
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) / F.lit(float(1 << 53))
-    return (marked.join(fitted, names).withColumn("sampled", drawn < F.col("probability")).drop(*names))
+    whole = F.floor("_expected")
+    copies = whole + (drawn < F.col("_expected") - whole).cast("bigint")
+    return (marked.join(fitted.withColumnRenamed("expected", "_expected"), names)
+            .withColumns({"probability": F.least(F.lit(1.0), F.col("_expected")), "copies": copies})
+            .withColumn("sampled", F.col("copies") > 0).drop("_expected", *names))

@@ -29,6 +29,17 @@ def test_sample_keeps_the_wanted_tokens_and_follows_the_targets(spark):
     assert kept["small"] / sum(kept.values()) == pytest.approx(0.4, abs=0.03)
 
 
+def test_rare_values_reach_their_targets(spark):
+    """A value with a fiftieth of the tokens and a fifth of the target needs copies."""
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50 > 0, "big").otherwise("rare").alias("source"))
+    wanted = {"source": spark.createDataFrame([("big", 0.8), ("rare", 0.2)], "source string, target double")}
+    mixed = mixing.mix(docs, {"source": F.col("source")}, F.lit(10), keep=0.75, targets=wanted)
+    kept = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum("copies").alias("n")).collect()}
+    assert sum(kept.values()) == pytest.approx(15_000, rel=0.02)
+    assert kept["rare"] / sum(kept.values()) == pytest.approx(0.2, abs=0.01)
+    assert mixed.where("sampled != (copies > 0)").count() == 0
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_texts()).withColumn("weight", F.lit("clash"))
     mix = lambda d: mixing.mix(d, {"source": F.col("source"), "lang": F.col("lang")}, mixing.token_estimate(F.col("text")))
