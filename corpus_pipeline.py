@@ -61,7 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     text = F.col("text")
     mixed = mixing.mix(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic(text)},
-                       mixing.token_estimate(text), repeat=False)
+                       F.col("tokens"), repeat=False, counted=mixing.with_tokens(docs.select("source", "lang", "text")))
     return mixed.where("sampled").select(docs.columns)
 
 

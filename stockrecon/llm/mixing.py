@@ -15,6 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockrecon.llm.token_counts import count_tokens
 from stockrecon.session import written
 
 SWEEPS = 20
@@ -31,8 +32,6 @@ TOPICS = {
     "contact": ["@"],
     "tabular": [" | "],
 }
-# bytes of text that make about one token
-TOKEN_BYTES = 4
 
 
 def topic(text: Column) -> Column:
@@ -43,9 +42,9 @@ def topic(text: Column) -> Column:
     return found
 
 
-def token_estimate(text: Column) -> Column:
-    """About how many tokens a text has, from its length; at least 1."""
-    return F.greatest(F.lit(1), F.coalesce(F.octet_length(text), F.lit(0)) / TOKEN_BYTES).cast("bigint")
+def with_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with ``tokens``, counted over every whole text; 1 for a text without any."""
+    return count_tokens(docs, text, "tokens").withColumn("tokens", F.greatest(F.lit(1), F.col("tokens")).cast("bigint"))
 
 
 def flattened_targets(cells: DataFrame, by: str, temperature: float = TEMPERATURE) -> DataFrame:
@@ -106,7 +105,8 @@ def calibrate(cells: DataFrame, keep: float, repeat: bool = True) -> DataFrame:
 
 
 def mix(docs: DataFrame, properties: dict[str, Column], tokens: Column, id_col: str = "doc_id", keep: float = 0.7,
-        targets: dict[str, DataFrame] | None = None, seed: int = 0, repeat: bool = True) -> DataFrame:
+        targets: dict[str, DataFrame] | None = None, seed: int = 0, repeat: bool = True,
+        counted: DataFrame | None = None) -> DataFrame:
     """``docs`` with ``weight``, ``probability``, ``copies`` and ``sampled``.
 
     ``copies`` says how often a document is in the sample, ``sampled`` whether it is there
@@ -114,6 +114,8 @@ def mix(docs: DataFrame, properties: dict[str, Column], tokens: Column, id_col:
     twice, and values that need copies stay below their targets.
 
     ``properties`` names the columns to balance; a null value is a value of its own.
+    ``tokens`` is read once, from ``counted`` if given: the same documents with counts that
+    the result does without.
     Without ``targets`` large values are lowered and small ones raised, by
     ``flattened_targets``.  ``keep`` is the share of all tokens to expect in the sample.
     The draw depends on id and seed only, so copies of a row share their fate, and
@@ -121,8 +123,9 @@ def mix(docs: DataFrame, properties: dict[str, Column], tokens: Column, id_col:
     """
     names = [f"_by_{p}" for p in properties]
     kept = docs.drop("weight", "probability", "copies", "sampled")
-    marked = kept.withColumns({n: F.coalesce(c.cast("string"), F.lit(NOTHING)) for n, c in zip(names, properties.values())})
-    cells = written(marked.groupBy(*names).agg(F.sum(tokens).alias("tokens")), "mixing-cells")
+    values = {n: F.coalesce(c.cast("string"), F.lit(NOTHING)) for n, c in zip(names, properties.values())}
+    marked = kept.withColumns(values)
+    cells = written((marked if counted is None else counted.withColumns(values)).groupBy(*names).agg(F.sum(tokens).alias("tokens")), "mixing-cells")
     wanted = {n: (targets[p].select(F.coalesce(F.col(p).cast("string"), F.lit(NOTHING)).alias(n), "target") if targets and p in targets
                   else written(flattened_targets(cells, n), "mixing-targets")) for n, p in zip(names, properties)}
     fitted = calibrate(rake(cells, wanted), keep, repeat).drop("tokens")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockrecon.llm import (encoding, mixing, neighbours, quality, repeats, secrets, simhash, token_counts, topk,
                             toxicity)
+from stockrecon.session import written
 
 TOXIC_SCORE = 0.7
 TOKEN_LIMIT = 512
@@ -55,10 +56,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling weight and draw of every document, balanced by source, language and topic."""
-    text = F.col("text")
-    docs = table(spark, data_dir, "documents").select(
-        "doc_id", "source", "lang", mixing.topic(text).alias("topic"), mixing.token_estimate(text).alias("tokens"))
-    return mixing.mix(docs, {p: F.col(p) for p in ("source", "lang", "topic")}, F.col("tokens"))
+    docs = mixing.with_tokens(table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text"))
+    docs = docs.select("doc_id", "source", "lang", mixing.topic(F.col("text")).alias("topic"), "tokens")
+    return mixing.mix(written(docs, "mixing-tokens"), {p: F.col(p) for p in ("source", "lang", "topic")}, F.col("tokens"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockrecon.llm import mixing
-from tests.llm.rows import documents, odd_texts
+from stockrecon.llm import mixing, queries
+from stockrecon.llm.token_counts import count_tokens
+from tests.llm.rows import DOCS, documents, odd_texts
 
 
 def test_weights_fit_every_target(spark):
@@ -40,9 +43,19 @@ def test_rare_values_reach_their_targets(spark):
     assert mixed.where("sampled != (copies > 0)").count() == 0
 
 
+def test_tokens_are_counted_not_estimated(spark, scratch_dir):
+    """Both languages have as many bytes, but one has many more tokens."""
+    texts = ["the garden window " * 50, "x7#q9!z2%k4&w8@v5 " * 50]
+    rows = [(i, texts[i % 2], ["en", "xx"][i % 2], "s", 900) for i in range(40)]
+    spark.createDataFrame(rows, DOCS).write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    got = {r["lang"]: r["tokens"] for r in queries.mix_sources(spark, scratch_dir).collect()}
+    exact = {r["lang"]: r["n_tokens"] for r in count_tokens(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == exact and exact["xx"] > 2 * exact["en"]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_texts()).withColumn("weight", F.lit("clash"))
-    mix = lambda d: mixing.mix(d, {"source": F.col("source"), "lang": F.col("lang")}, mixing.token_estimate(F.col("text")))
+    mix = lambda d: mixing.mix(d, {"source": F.col("source"), "lang": F.col("lang")}, F.col("tokens"), counted=mixing.with_tokens(d))
     rows = mix(docs.union(docs)).collect()
     assert len(rows) == 20 and all(0 < r["probability"] <= 1 for r in rows)
     assert len({(r["doc_id"], r["sampled"]) for r in rows}) == 10
