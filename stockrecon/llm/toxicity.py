@@ -27,9 +27,10 @@ LETTERS = re.compile(r"[^\W\d_]+")
 # digits and signs can stand for letters
 WORD = re.compile(r"[@$]?[^\W_]+(?:[@$!*#+|]+[^\W_]+)*")
 STEM_LENGTHS = range(4, 13)
-# labelled rows of each kind that the lexicon and the weights are learned from
+# labelled rows of each kind that the features' weights are learned from
 TRAINING_ROWS = 3000
-TERMS = 100
+# chance that the lexicon holds any term that is no more common in abusive texts
+CHANCE = 0.01
 # a misspelling is accepted in terms of this length and more
 FUZZY_LENGTH = 5
 # how much a misspelled find counts against an exact one
@@ -89,11 +90,11 @@ class FuzzyLexicon:
         return self._close(after) if after else frozenset()
 
     def match(self, word: str) -> tuple[str, int, str] | None:
-        """The term that the word begins with, its edits and its spelling; exact terms come first.
+        """The term that the word begins with, its edits and its spelling; the longest exact term comes first.
 
         More letters can follow a misspelled term only if its last letter is right.
         """
-        state, best = self.start, None
+        state, exact, best = self.start, None, None
         for end, letter in enumerate(word, 1):
             known = self.steps.setdefault(state, {})
             c = letter if letter in self.letters else "" if letter.isalpha() else "#"
@@ -106,10 +107,10 @@ class FuzzyLexicon:
                 if not (term := self.term[node]):
                     continue
                 if not edits:
-                    return term, 0, term
-                if len(term) >= FUZZY_LENGTH and (end == len(word) or letter == term[-1]) and word[:end] not in self.ordinary:
+                    exact = term, 0, term
+                elif len(term) >= FUZZY_LENGTH and (end == len(word) or letter == term[-1]) and word[:end] not in self.ordinary:
                     best = min(best or (term, 1, word[:end]), (term, 1, word[:end]))
-        return best
+        return exact or best
 
     def find(self, word: str) -> tuple[str, int] | None:
         """The term in a word and its edits; parts between digits and signs count as words too."""
@@ -217,23 +218,32 @@ def _ordinary(sample: DataFrame, terms: dict[str, float], n_toxic: int, n_clean:
     return frozenset(r["spelling"] for r in counts.where((F.col("clean") > 1) & common).collect())
 
 
+def _distinct(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``known`` with one row for each text and kind: copies of a text are no further evidence."""
+    hashed = docs.select("id", F.xxhash64("text").alias("hash"))
+    return hashed.join(known, "id").groupBy("hash", "toxic").agg(F.min("id").alias("id")).select("id", "toxic")
+
+
 def _choose(stems: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
-    """The stems that tell most about abuse, none of them the beginning of another.
+    """The stems that are surely more common in abusive texts.
 
-    Of stems that tell equally much, the longest is taken: misspelling shows in whole words.
+    For a stem that has nothing to do with abuse, the chance of so many abusive texts among
+    those that hold it is at most exp(-evidence).  With every stem tested, the limit makes
+    it unlikely that any such stem passes.  Of stems that begin the same words, only the
+    longest is taken: misspelling shows in whole words.
     """
-    p, q = F.col("toxic") / F.lit(max(1, n_toxic)), F.col("clean") / F.lit(max(1, n_clean))
-    middle = (p + q) / 2
-    gain = lambda x: F.when(x > 0, x * F.log(x / middle)).otherwise(0.0)
-    # what seeing or missing the stem tells about the kind of text, in nats
-    tells = gain(p) + gain(q) + F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - middle))).otherwise(0.0) + F.when(
-        q < 1, (1 - q) * F.log((1 - q) / (1 - middle))).otherwise(0.0)
-    best = (stems.where((F.col("toxic") >= 3) & (p > 3 * q)).select("stem", tells.alias("tells"), p.alias("p"), q.alias("q"))
-            .orderBy(F.desc("tells"), F.desc(F.length("stem")), "stem").limit(20 * TERMS).collect())
+    toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
+    part = lambda k, s: F.when(k > 0, k * F.log(k / ((toxic + clean) * F.lit(s)))).otherwise(0.0)
+    evidence = part(toxic, share) + part(clean, 1 - share)
+    limit = math.log(max(1, stems.count()) / CHANCE)
+    best = (stems.where(toxic * F.lit(n_clean) > 3 * clean * F.lit(n_toxic)).withColumn("evidence", evidence)
+            .where(F.col("evidence") > limit).orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").collect())
     terms: dict[str, float] = {}
-    for row in best:
-        if len(terms) < TERMS and row["tells"] > 0.01 and not any(t.startswith(row["stem"]) or row["stem"].startswith(t) for t in terms):
-            terms[row["stem"]] = math.log((row["p"] + 1e-3) / (row["q"] + 1e-3))
+    covered = set()
+    for stem, k, other in ((r["stem"], r["toxic"], r["clean"]) for r in best):
+        if (stem, k, other) not in covered:
+            terms[stem] = math.log((k + 0.5) / (n_toxic + 1) / ((other + 0.5) / (n_clean + 1)))
+            covered.update((stem[:n], k, other) for n in range(1, len(stem)))
     return terms
 
 
@@ -253,11 +263,11 @@ def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "toxic",
           training_rows: int = TRAINING_ROWS) -> Model:
-    """Learns lexicon and weights from at most ``training_rows`` labelled rows of each kind.
+    """Learns the lexicon from all labelled rows, and weights from ``training_rows`` of each kind.
 
-    The rows are those with the smallest hash of their id.  Their terms are counted on the
-    executors; features of the sample, a few numbers a row, are fitted here.  Without rows
-    of both kinds the model finds nothing and scores everything 0.
+    Terms are counted on the executors.  The rows for the weights are those with the
+    smallest hash of their id; their features, a few numbers a row, are fitted here.
+    Without rows of both kinds the model finds nothing and scores everything 0.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -265,11 +275,14 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str
         return Model({}, ())
     few = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(training_rows) for k in (0, 1)]
     chosen = few[0].union(few[1])
-    sample = (docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-              .select("text", "toxic"))
-    sample = written(sample, "toxicity-sample")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    sample = written(texts.join(F.broadcast(chosen), "id").select("text", "toxic"), "toxicity-sample")
     taken = {k: min(n, training_rows) for k, n in sizes.items()}
-    terms = _choose(_stem_counts(sample), taken[1], taken[0])
+    distinct = written(_distinct(texts, known), "toxicity-texts")
+    counted = {r["toxic"]: r["n"] for r in distinct.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(counted) < 2:
+        return Model({}, ())
+    terms = _choose(written(_stem_counts(texts.join(distinct, "id")), "toxicity-stems"), counted[1], counted[0])
     ordinary = _ordinary(sample, terms, taken[1], taken[0]) if terms else frozenset()
     rows = _with_features(sample, terms, ordinary).select("toxic", "features").collect()  # bounded by the sample
     if not terms or len({r["toxic"] for r in rows}) < 2:

@@ -67,6 +67,17 @@ def test_ordinary_words_like_terms_are_no_finds(spark):
     assert crown < 0.3 and clown > 0.7
 
 
+def test_many_rare_terms_are_learned(spark):
+    """Each of 150 invented insults is in less than 1% of the abusive texts."""
+    rng = random.Random(5)
+    insults = ["".join(rng.choice("bcdfgklmnprstvz") + rng.choice("aeiou") for _ in range(4)) for _ in range(150)]
+    texts = [f"{prose(i, 20)} you {insults[i // 4 % 150]}" if i % 4 == 0 else prose(i, 20) for i in range(1, 12_001)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(1, 12_001)], "doc_id bigint, toxic int")
+    learned = toxicity.learn(documents(spark, texts), labels)
+    assert set(insults) <= set(learned.terms) and all(any(w.startswith(t) for w in insults) for t in learned.terms)
+    assert min(scores(spark, learned, [f"{prose(i, 20)} you {w}" for i, w in enumerate(insults)])) > 0.7
+
+
 def test_odd_rows_have_scores(spark, model):
     found = scores(spark, model, odd_texts())
     assert len(found) == 10 and all(0 <= s < 0.7 for s in found)
