@@ -27,6 +27,8 @@ STEPS = 150
 RIDGE = 0.01
 # features that vary less than this count as if they varied so much
 RARE = 0.03
+# longer runs without white space count as several words of this length
+LONGEST = 40
 REMEMBERED = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -40,8 +42,8 @@ def word_slots(word: str) -> tuple[int, int, int]:
 
     In the shape, runs of letters are ``A``, ``Aa`` or ``a`` and other characters stay.
     """
-    shape = LETTERS.sub(lambda m: "A" if m[0].isupper() else "Aa" if m[0][0].isupper() else "a", word[:40])
-    lower = word[:40].lower()
+    shape = LETTERS.sub(lambda m: "A" if m[0].isupper() else "Aa" if m[0][0].isupper() else "a", word)
+    lower = word.lower()
     return _slot("w" + lower), _slot("b" + lower[:4]), _slot("s" + shape)
 
 
@@ -54,6 +56,8 @@ class Words:
 
     def numbers(self, text: str | None) -> np.ndarray:
         words = (text or "").split()
+        if max(map(len, words), default=0) > LONGEST:
+            words = [w[i:i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
         for w in set(words).difference(self.number):
             self.number[w] = len(self.slots)
             self.slots.append(word_slots(w))

@@ -85,6 +85,16 @@ def test_odd_rows_have_scores(spark, model):
     assert scores(spark, nothing, ["a", None]) == pytest.approx([0, 0], abs=1e-9)
 
 
+def test_texts_without_spaces_are_read_to_their_end():
+    def features(text):
+        slots, shares = quality.text_features(quality.Words(), text)
+        return dict(zip(slots.tolist(), shares.tolist()))
+
+    start = "東京の冬の朝は静かで川の上に白い霧が出る" * 2
+    assert len(start) == 40 and features(start + "庭の石") != features(start + "銀の橋")
+    assert len(features(start + "庭の石")) > len(features(start))
+
+
 def test_grades_follow_their_order_on_held_out_texts(spark):
     """Texts with more noise have lower grades."""
     def text(i):
