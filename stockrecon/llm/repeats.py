@@ -1,18 +1,18 @@
 """Removes passages that occur more than once in a collection, byte for byte.
 
-Sorting every suffix of a collection by its first ``length`` bytes would put repeated
-windows side by side.  Only equality through ``length`` bytes matters, so the sort is a
-radix sort of that depth, most significant digit first, and a group that has become a
-single suffix is dropped at once.  The digits are read off the window's text:
-
-1. its anchor, the smallest hash among the window's grams.  Neighbouring suffixes share
-   their anchor, so one row stands for a run of them, about ``length / 3`` long;
-2. for runs that are still together, the text around the anchor that a block of
-   ``BLOCK`` suffixes has in common;
-3. for blocks that are still together, the remaining bytes of each single suffix.
-
-At each digit, runs or blocks whose joined text is equal are repeated as a whole and
-need no further digit.  Digits are counted by aggregation, so no task holds a group.
+Sorting every suffix of a collection would put repeated windows of ``length`` bytes side by
+side.  Only their equality matters, so nothing is sorted: windows are grouped by hashes of
+their text, and a group that has become a single window is dropped at once.
+
+1. A window's anchor is the smallest hash among its grams.  Equal windows have equal
+   anchors, and neighbouring windows share theirs, so one row stands for a run of them,
+   about ``length / 3`` long;
+2. runs that are still together are grouped by the text around the anchor that a block of
+   ``BLOCK`` windows has in common;
+3. blocks that are still together, by the remaining bytes of each single window.
+
+At each step, runs or blocks whose joined text is equal are repeated as a whole and need
+no further step.  Groups are counted by aggregation, so no task holds a group.
 """
 
 from __future__ import annotations
