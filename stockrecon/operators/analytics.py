@@ -5,41 +5,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stockrecon import DEFAULT_YEAR, schemas
 from stockrecon.functions.time import utc_month_start
 from stockrecon.operators.components import connected_components
 from stockrecon.operators.ledger import counted_movements, scan_ledger_year, unique_movements
-from stockrecon.session import checkpoint_root
+from stockrecon.operators.running import deal_by_range, running
 
 
 def stock_history(movements: DataFrame, causes: DataFrame, year: int = DEFAULT_YEAR, unique: bool = False) -> DataFrame:
     """Running balance of every SKU after each counted movement, ordered by business
     time (``moved_at``, then ``movement_id``).
 
-    Movements are dealt by ranges of (sku, moved_at, movement_id), so a SKU with very
-    many of them spreads over several ranges, even if they share one timestamp.  Each
-    range sums for itself and adds the SKU's totals of the ranges before it.  A
-    checkpoint fixes which range a movement is in.
+    A SKU with very many movements spreads over several tasks, even if they share one
+    timestamp.
     """
-    checkpoint_root(movements.sparkSession)
     order = ["moved_at", "movement_id"]
     c = (counted_movements(movements, causes, year, unique, ["sku", "moved_at"])
          .where(F.col("sku").isNotNull())
-         .select("movement_id", "sku", "moved_at", "signed_qty")
-         .repartitionByRange("sku", *order).withColumn("_range", F.spark_partition_id()).checkpoint())
-    so_far = Window.partitionBy("sku", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = c.withColumn("_local", F.sum("signed_qty").over(so_far))
-    totals = c.groupBy("sku", "_range").agg(F.sum("signed_qty").alias("_total"))
-    before = Window.partitionBy("sku").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.sum("_total").over(before)).drop("_total")
-    joined = local.join(offsets, ["sku", "_range"])
-    balance = F.when(F.col("_local").isNotNull() | F.col("_offset").isNotNull(),
-                     F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0)))
-    return joined.select("movement_id", "sku", "moved_at",
-                         F.col("signed_qty").cast("decimal(29,3)").alias("signed_qty"),
-                         balance.cast(schemas.SUM_QTY).alias("balance"))
+         .select("movement_id", "sku", "moved_at", "signed_qty"))
+    return (running(deal_by_range(c, "sku", order), "sku", order, balance=("sum", F.col("signed_qty")))
+            .select("movement_id", "sku", "moved_at",
+                    F.col("signed_qty").cast("decimal(29,3)").alias("signed_qty"),
+                    F.col("balance").cast(schemas.SUM_QTY).alias("balance")))
 
 
 def monthly_stock_flow(movements: DataFrame, causes: DataFrame, unique: bool = False) -> DataFrame:

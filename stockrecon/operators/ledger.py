@@ -15,12 +15,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stockrecon import DEFAULT_YEAR, schemas
 from stockrecon.functions.flags import counts_for_stock, stock_sign
+from stockrecon.operators.paging import PageIndex
+from stockrecon.session import new_work_dir
 
 LEDGER_COLUMNS = [f.name for f in schemas.MOVEMENTS.fields]
+# pages that end within so many rows are read without an index
+FIRST_ROWS = 10_000
 
 
 def scan_ledger_year(movements: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -123,6 +126,18 @@ def initial_stock(movements: DataFrame, causes: DataFrame, year: int = DEFAULT_Y
     return signed.groupBy("sku").agg(F.sum("signed_qty").cast(schemas.SUM_QTY).alias("qty"))
 
 
+def both_balances(movements: DataFrame, causes: DataFrame, year: int = DEFAULT_YEAR, unique: bool = False) -> DataFrame:
+    """``(sku, counted, opening)``: what ``stock_balance`` and ``initial_stock`` give, in one
+    pass over the ledger."""
+    m = scan_ledger_year(movements, year).where(F.col("sku").isNotNull()).select("movement_id", "sku", "cause", "qty")
+    signed = with_flags(m, causes).select(
+        "movement_id", "sku", (F.col("qty") * stock_sign(F.col("flags"))).cast("decimal(29,3)").alias("signed_qty"),
+        counts_for_stock(F.col("flags")).alias("counts"))
+    signed = signed if unique else signed.distinct()
+    return signed.groupBy("sku").agg(F.sum(F.when(F.col("counts"), F.col("signed_qty"))).cast(schemas.SUM_QTY).alias("counted"),
+                                     F.sum("signed_qty").cast(schemas.SUM_QTY).alias("opening"))
+
+
 def filter_sku_list(movements: DataFrame, skus: Iterable[str]) -> DataFrame:
     """Ledger rows whose SKU is in a given list (exact text; null never matches).
 
@@ -146,13 +161,23 @@ def distinct_sku_warehouse(movements: DataFrame, year: int = DEFAULT_YEAR) -> Da
     return scan_ledger_year(movements, year).select("sku", "warehouse").distinct()
 
 
+def sku_page_index(movements: DataFrame, folder: str, year: int = DEFAULT_YEAR) -> PageIndex:
+    """An index in a new folder for reading the year's (sku, warehouse) pairs page by page."""
+    pairs = distinct_sku_warehouse(movements, year)
+    return PageIndex(folder, ("sku", "warehouse"), pairs.schema).write(pairs)
+
+
 def page_skus(movements: DataFrame, year: int = DEFAULT_YEAR, page: int = 0, size: int = 100) -> DataFrame:
     """Page ``page`` (0-based) of the year's (sku, warehouse) pairs ordered by sku then
     warehouse (byte order, nulls first).  A page past the end is empty.
 
-    The global order is a range-partitioned sort; only the requested slice is
-    returned.
+    For one of the first pages each task keeps only the rows up to its end.  A deep page
+    would gather all rows before it that way, so it is read through an index; to read many
+    pages, keep one (``sku_page_index``).
     """
+    if (page + 1) * size > FIRST_ROWS:
+        spark = movements.sparkSession
+        return sku_page_index(movements, new_work_dir(spark, "pages"), year).page(spark, page, size)
     pairs = distinct_sku_warehouse(movements, year)
     ordered = pairs.orderBy(F.col("sku").asc_nulls_first(), F.col("warehouse").asc_nulls_first())
     return ordered.offset(page * size).limit(size)
@@ -176,11 +201,6 @@ def anti_unpublished(movements: DataFrame, mirror: DataFrame, year: int = DEFAUL
     return year_rows.join(todo, on="sku", how="left_semi").select(*LEDGER_COLUMNS)
 
 
-def running_window(*keys: str) -> Window:
-    return Window.partitionBy(*keys).orderBy("moved_at", "movement_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-
-
 def join_ledger_articles(movements: DataFrame, articles: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Year's movements (one per movement_id) with the data of the article whose SKU
     matches exactly; movements without an article keep null article columns."""

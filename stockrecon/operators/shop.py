@@ -93,3 +93,12 @@ def join_posts_meta(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
     keep one row with null attribute columns)."""
     return posts.select("shop_id", "post_type", "post_status").join(
         postmeta.select("shop_id", "meta_id", "meta_key", "meta_value"), "shop_id", "left")
+
+
+def oversold_products(posts: DataFrame, postmeta: DataFrame, balances: DataFrame) -> DataFrame:
+    """Published products on sale whose SKU's balance is 0 or below:
+    ``(shop_id, sku, shop_stock, balance)``."""
+    on_sale = (shop_product_attributes(posts, postmeta)
+               .where((F.col("post_status") == "publish") & (F.col("stock_status") == "instock")))
+    empty = balances.where(F.col("qty") <= 0).select("sku", F.col("qty").alias("balance"))
+    return on_sale.join(empty, "sku").select("shop_id", "sku", F.col("stock").alias("shop_stock"), "balance")
