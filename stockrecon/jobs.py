@@ -1,7 +1,8 @@
 """Ready-to-run jobs over a data set folder.
 
 Each function takes a ``SparkSession`` and the folder holding the raw tables and
-returns the job's result as a lazy DataFrame (nothing is collected).  Parameters
+returns the job's result as a DataFrame.  Some write intermediate tables below the
+checkpoint folder first.  Parameters
 take their documented defaults: ledger year 2026, 22% VAT, batch sizes 100 for
 creates and 1,000 for prices.  The ``run_*`` functions in ``stockrecon.plans``
 perform the same work with its side effects (versions, outboxes, quarantines).
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon import DEFAULT_YEAR
-from stockrecon.operators import analytics, catalogue, drift, ledger, outbox, pricing, quality, shop
+from stockrecon.operators import analytics, catalogue, drift, ledger, outbox, pricing, quality, shop, spelling, stock_levels
 from stockrecon.operators import mirror as mirror_ops
 from stockrecon.plans import cycle, ingest, publish
 from stockrecon.plans import mirror as mirror_runs
@@ -467,6 +468,67 @@ def hot_sku_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return analytics.hot_sku_balance(t.movements, t.causes)
 
+# ---------------------------------------------------------------- stock over time and place
+
+
+def stock_age_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts that the stock on hand still comes from, first in, first out."""
+    t = Tables(spark, data_dir)
+    return stock_levels.stock_age_layers(t.movements, t.causes)
+
+
+def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each SKU was out of stock, and how far below zero it went."""
+    t = Tables(spark, data_dir)
+    return stock_levels.stockout_periods(t.movements, t.causes)
+
+
+def closed_year_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing stock as it was known at the end of each year, and as it is known now."""
+    t = Tables(spark, data_dir)
+    return stock_levels.closed_year_corrections(t.movements, t.causes)
+
+
+def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of the stock in each warehouse at net article prices."""
+    t = Tables(spark, data_dir)
+    return stock_levels.stock_valuation(t.movements, t.causes, t.articles)
+
+
+def warehouse_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers that bring warehouses with negative stock back to zero."""
+    return stock_levels.warehouse_transfers(stock_by_warehouse(spark, data_dir))
+
+
+def publish_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock requests that each run would send if one started every two minutes."""
+    t = Tables(spark, data_dir)
+    return stock_levels.publish_load(t.movements, t.causes, t.articles, t.mirror)
+
+
+def mistyped_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger SKUs without an article that are one typing error away from an article's."""
+    t = Tables(spark, data_dir)
+    return spelling.mistyped_skus(t.movements, t.articles)
+
+
+def oversold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on sale in the shop although the ledger has none left."""
+    t = Tables(spark, data_dir)
+    return shop.oversold_products(t.posts, t.postmeta, ledger.stock_balance(t.movements, t.causes))
+
+
+def repair_mirror_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mirror with shop ids for rows that lacked one, where the match is certain."""
+    t = Tables(spark, data_dir)
+    return mirror_ops.repair_mirror_links(t.mirror, t.posts, t.postmeta)
+
+
+def create_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create requests of a year of monthly runs that share one register."""
+    t = Tables(spark, data_dir)
+    return catalogue.create_register(t.movements, t.causes, t.mirror, replies.record_created(t.create_replies))
+
 # ---------------------------------------------------------------- quarantines and gaps
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon import DEFAULT_YEAR, schemas
+from stockrecon.functions.flags import stock_sign
 from stockrecon.functions.text import clean_description, clean_tags, split_tags
-from stockrecon.operators.ledger import initial_stock, stock_balance
+from stockrecon.functions.time import utc_month_start
+from stockrecon.operators.ledger import initial_stock, scan_ledger_year, stock_balance, with_flags
 
 
 def article_barcodes(articles: DataFrame, barcodes: DataFrame) -> DataFrame:
@@ -57,21 +61,55 @@ def new_products(movements: DataFrame, causes: DataFrame, articles: DataFrame, m
     The ledger is summed per SKU first (map-side combined, so a heavy SKU is folded
     before the shuffle); only the per-SKU sums meet the mirror and the articles.
     """
-    qty = initial_stock(movements, causes, year, unique)
+    return with_article_data(without_mirror_row(initial_stock(movements, causes, year, unique), mirror), articles)
+
+
+def without_mirror_row(per_sku: DataFrame, mirror: DataFrame) -> DataFrame:
+    """Rows whose SKU the mirror does not have."""
     # an outer join and a null test, so the anti join is applied to per-SKU sums; as a
     # plain anti join the optimizer moves it below the aggregation onto ledger rows
     published = (mirror.select("sku").where(F.col("sku").isNotNull()).distinct()
                  .withColumn("_published", F.lit(True)))
+    return per_sku.join(published, "sku", "left").where(F.col("_published").isNull()).drop("_published")
+
+
+def with_article_data(stock: DataFrame, articles: DataFrame) -> DataFrame:
+    """``(sku, qty)`` rows with what the shop needs to know of their articles."""
     first_article = (articles.where(F.col("sku").isNotNull())
                      .groupBy("sku")
                      .agg(F.min_by(F.struct("name", "description", "tags_raw", "net_price"), "article_id").alias("a"))
                      .select("sku", "a.*"))
-    return (qty.join(published, "sku", "left").where(F.col("_published").isNull())
-            .join(first_article, "sku", "left")
+    return (stock.join(first_article, "sku", "left")
             .select("sku", "name", "description", "tags_raw", "net_price",
                     F.col("qty").cast(schemas.SUM_QTY).alias("qty")))
 
 
+def create_register(movements: DataFrame, causes: DataFrame, mirror: DataFrame, created: DataFrame,
+                    year: int = DEFAULT_YEAR, unique: bool = False) -> DataFrame:
+    """Create requests of twelve monthly runs that share one register:
+    ``(sku, first_run, last_run, n_requests, qty, shop_id)``.
+
+    Runs start on the first of each month from February on and know what was loaded before.
+    ``created`` has the mirror rows of products that the shop created.  It creates those at
+    their first request; all others are asked for in every run.  So the runs need not be
+    played one by one: a SKU's first run and its stock by month tell all its requests.
+    """
+    first, last = F.lit(date(year, 2, 1)), F.lit(date(year + 1, 1, 1))
+    known_at = F.greatest(F.add_months(utc_month_start(F.col("loaded_at")), 1), first)
+    rows = (with_flags(scan_ledger_year(movements, year).where(F.col("sku").isNotNull()), causes)
+            .select("movement_id", "sku", known_at.alias("run"), (F.col("qty") * stock_sign(F.col("flags"))).alias("signed_qty"))
+            .where(F.col("run") <= last))
+    monthly = (rows if unique else rows.distinct()).groupBy("sku", "run").agg(F.sum("signed_qty").alias("qty"))
+    asked = monthly.groupBy("sku").agg(F.min("run").alias("first_run"), F.min_by("qty", "run").alias("first_qty"), F.sum("qty").alias("qty"))
+    ids = created.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.min("shop_id").alias("shop_id"))
+    done = F.col("shop_id").isNotNull()
+    last_run = F.when(done, F.col("first_run")).otherwise(last)
+    return (without_mirror_row(asked, mirror).join(ids, "sku", "left")
+            .select("sku", "first_run", last_run.alias("last_run"),
+                    (F.months_between(last_run, F.col("first_run")) + 1).cast("int").alias("n_requests"),
+                    F.when(done, F.col("first_qty")).otherwise(F.col("qty")).cast(schemas.SUM_QTY).alias("qty"), "shop_id"))
+
+
 def project_draft_product(products: DataFrame) -> DataFrame:
     """New products shaped as shop draft records, priced at net price, text uncleaned."""
     return products.select(

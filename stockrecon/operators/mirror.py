@@ -153,3 +153,39 @@ def mirror_version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     a = conform(after, schemas.SUM_QTY, schemas.SUM_PRICE)
     return (b.exceptAll(a).select(F.lit("old").alias("change"), *MIRROR_COLUMNS)
             .unionByName(a.exceptAll(b).select(F.lit("new").alias("change"), *MIRROR_COLUMNS)))
+
+
+def _links(mirror: DataFrame, posts: DataFrame, postmeta: DataFrame) -> DataFrame:
+    """``(sku, link, reason)``: for each SKU of a row without a shop id, the id it can
+    take, or why it can take none."""
+    # every shop product counts once, with its newest SKU only
+    products = (shop_current_skus(posts, postmeta).where(F.col("sku") != "")
+                .groupBy("sku").agg(F.count(F.lit(1)).alias("products"), F.min("shop_id").alias("shop_id")))
+    taken = mirror.select("shop_id").where(F.col("shop_id").isNotNull()).distinct().withColumn("taken", F.lit(True))
+    asking = mirror.where(F.col("shop_id").isNull() & F.col("sku").isNotNull()).groupBy("sku").agg(F.count(F.lit(1)).alias("rows"))
+    found = asking.join(products, "sku", "left").join(taken, "shop_id", "left")
+    reason = (F.when(F.col("products").isNull(), "no shop product has the sku")
+              .when(F.col("products") > 1, "several shop products have the sku")
+              .when(F.col("rows") > 1, "several unlinked rows have the sku")
+              .when(F.col("taken"), "another row has the shop product"))
+    return found.select("sku", F.when(reason.isNull(), F.col("shop_id")).alias("link"), reason.alias("reason"))
+
+
+def repair_mirror_links(mirror: DataFrame, posts: DataFrame, postmeta: DataFrame) -> DataFrame:
+    """The mirror, where rows without a shop id take that of the shop product with their SKU.
+
+    A row is linked only if product and row are each other's only match and no row has
+    the product yet; nothing is guessed.  Rows keep their number and all other values, and
+    a second run changes nothing.
+    """
+    links = _links(mirror, posts, postmeta).where(F.col("link").isNotNull())
+    open_rows = mirror.where(F.col("shop_id").isNull()).join(links, "sku", "left")
+    return (mirror.where(F.col("shop_id").isNotNull()).select(*MIRROR_COLUMNS)
+            .unionByName(open_rows.select(F.col("link").alias("shop_id"), "sku", "qty", "price")))
+
+
+def unrepaired_links(mirror: DataFrame, posts: DataFrame, postmeta: DataFrame) -> DataFrame:
+    """Rows that stay without a shop id, each with the reason."""
+    reasons = _links(mirror, posts, postmeta)
+    return (mirror.where(F.col("shop_id").isNull()).join(reasons, "sku", "left").where(F.col("link").isNull())
+            .select("sku", "qty", "price", F.coalesce("reason", F.lit("the row has no sku")).alias("reason")))

@@ -31,3 +31,9 @@ def gross_prices(articles: DataFrame, vat_percent=DEFAULT_VAT_PERCENT) -> DataFr
 def price_text(mirror: DataFrame) -> DataFrame:
     """Mirror prices as the text the shop stores (no trailing zeros, no exponent)."""
     return mirror.select("shop_id", "sku", "price", decimal_text(F.col("price")).alias("price_text"))
+
+
+def highest_prices(articles: DataFrame) -> DataFrame:
+    """``(sku, net_price)``: one price for each SKU, the highest of its articles."""
+    return (articles.where(F.col("sku").isNotNull() & F.col("net_price").isNotNull())
+            .groupBy("sku").agg(F.max("net_price").alias("net_price")))

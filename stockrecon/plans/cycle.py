@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon import DEFAULT_VAT_PERCENT, DEFAULT_YEAR, schemas
-from stockrecon.operators import catalogue, drift, outbox
+from stockrecon.operators import catalogue, drift, outbox, pricing
 from stockrecon.operators import mirror as mirror_ops
+from stockrecon.operators.ledger import both_balances
 from stockrecon.operators.shop import shop_current_skus, shop_product_ids, shop_skus
+from stockrecon.plans import register
 from stockrecon.plans.mirror import current_mirror, named_run
 from stockrecon.plans.versions import save
+from stockrecon.session import written
 from stockrecon.sources.tables import Tables
 
 ACTIONS = ["remove", "register", "stock", "price", "create"]
@@ -62,10 +65,13 @@ class CycleFrames:
 
 def plan_cycle(t: Tables, year: int = DEFAULT_YEAR, vat_percent=DEFAULT_VAT_PERCENT,
                allow_empty_listing: bool = False, aligned: DataFrame | None = None,
-               mirror: DataFrame | None = None) -> CycleFrames:
-    """Builds the run's DataFrames from ``mirror``, or from the extract's.  ``aligned``
-    may be a saved copy of the aligned mirror, so the three change sets read it instead
-    of recomputing it."""
+               mirror: DataFrame | None = None, prices: DataFrame | None = None) -> CycleFrames:
+    """Builds the run's DataFrames from ``mirror``, or from the extract's.
+
+    The aligned mirror and the ledger's balances are written once, and the change sets read
+    them.  ``aligned`` may be a copy of the aligned mirror that is already saved.  Without
+    ``prices``, price changes are those of every article of a SKU.
+    """
     mirror = mirror_ops.conform(t.mirror) if mirror is None else mirror
     ids = shop_product_ids(t.posts, t.postmeta)
     mirror_ops.require_listing(ids, allow_empty_listing)
@@ -74,10 +80,13 @@ def plan_cycle(t: Tables, year: int = DEFAULT_YEAR, vat_percent=DEFAULT_VAT_PERC
     if aligned is None:
         kept = mirror.where(F.col("shop_id").isNull()).unionByName(
             mirror.where(F.col("shop_id").isNotNull()).join(ids, "shop_id", "left_semi").select(*mirror.columns))
-        aligned = kept.unionByName(registered)
-    stock = drift.stock_drift(t.movements, t.causes, t.articles, aligned, year, include_unset=True)
-    price = drift.price_drift(t.articles, aligned, vat_percent, include_unset=True)
-    created = catalogue.new_products(t.movements, t.causes, t.articles, aligned, year)
+        aligned = written(kept.unionByName(registered), "aligned-mirror")
+    balances = written(both_balances(t.movements, t.causes, year), "balances")
+    published = aligned.join(drift.known_skus(t.articles), "sku", "left_semi")
+    stock = drift.stock_changes(balances.select("sku", F.col("counted").alias("qty")), published, include_unset=True)
+    price = drift.price_drift(t.articles if prices is None else prices, aligned, vat_percent, include_unset=True)
+    new = catalogue.without_mirror_row(balances.select("sku", F.col("opening").alias("qty")), aligned)
+    created = catalogue.with_article_data(new, t.articles)
     return CycleFrames(removed, registered, aligned, stock, price, created,
                        shop_skus(t.posts, t.postmeta, ordered=False))
 
@@ -102,20 +111,22 @@ def run_sync_cycle(spark: SparkSession, data_dir: str, store: str, run_id: str |
                    allow_empty_listing: bool = False) -> dict[str, str]:
     """Runs one cycle from the newest mirror and writes: the aligned mirror, the change
     log, per-action counts, the next mirror version, and the outbox of stock, price and
-    create requests.  Returns the written paths."""
+    create requests.  Products that an earlier run asked for are not asked for again.
+    Returns the written paths."""
     run = named_run("sync", run_id)
     t = Tables(spark, data_dir)
-    first = plan_cycle(t, year, vat_percent, allow_empty_listing, mirror=current_mirror(spark, data_dir, store, run))
-    paths = {"aligned": save(first.aligned, store, "aligned_mirror", run)}
+    frames = plan_cycle(t, year, vat_percent, allow_empty_listing, mirror=current_mirror(spark, data_dir, store, run),
+                        prices=pricing.highest_prices(t.articles))
+    frames.created = register.not_asked(frames.created, store, run)
+    paths = {"aligned": save(frames.aligned, store, "aligned_mirror", run)}
     aligned = spark.read.parquet(paths["aligned"])
-    frames = plan_cycle(t, year, vat_percent, allow_empty_listing, aligned=aligned)
-    frames.removed, frames.registered = first.removed, first.registered
     paths["changes"] = save(frames.change_log(), store, "changes", run)
     log = spark.read.parquet(paths["changes"])
     paths["counts"] = save(run_counts(log, frames.shop_rows), store, "counts", run)
     stock = log.where(F.col("action") == "stock").select("shop_id", "sku", F.col("qty").alias("new_qty"))
     price = log.where(F.col("action") == "price").select("shop_id", "sku", F.col("price").alias("new_price"))
     creates = log.where(F.col("action") == "create")
+    paths["register"] = register.enter_requests(creates, store, run)
     drafts = catalogue.project_draft_product(
         creates.select("sku", F.col("qty"), F.col("price").alias("net_price"))
         .join(t.articles.groupBy("sku").agg(F.min_by(F.struct("name", "description", "tags_raw"), "article_id")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon import DEFAULT_VAT_PERCENT, DEFAULT_YEAR
-from stockrecon.operators import drift
+from stockrecon.operators import drift, pricing
 from stockrecon.operators import mirror as mirror_ops
 from stockrecon.plans.versions import read_latest, save
+from stockrecon.session import written
 from stockrecon.sources import pages, replies
 from stockrecon.sources.tables import Tables
 
@@ -60,11 +61,21 @@ def run_backfill_mirror(spark: SparkSession, data_dir: str, store: str, run_id:
     return paths | {"counts": save(version_counts(before, spark.read.parquet(paths["mirror"])), store, "mirror_counts", run)}
 
 
+def run_repair_links(spark: SparkSession, data_dir: str, store: str, run_id: str | None = None) -> dict[str, str]:
+    """Writes the mirror with shop ids for rows that lacked one, where it is certain, and the
+    rows still without one, each with the reason."""
+    run = named_run("links", run_id)
+    t = Tables(spark, data_dir)
+    before = current_mirror(spark, data_dir, store, run)
+    return {"unlinked": save(mirror_ops.unrepaired_links(before, t.posts, t.postmeta), store, "mirror_unlinked", run),
+            "mirror": save(mirror_ops.repair_mirror_links(before, t.posts, t.postmeta), store, "mirror", run)}
+
+
 def mirror_after_jobs(t: Tables, year: int = DEFAULT_YEAR, vat_percent=DEFAULT_VAT_PERCENT) -> DataFrame:
     """The mirror after aligning ids, publishing stock and prices, and recording created
     products, if the shop accepts every request."""
-    aligned = mirror_ops.wide(mirror_ops.reconcile_mirror(t.mirror, t.posts, t.postmeta))
+    aligned = written(mirror_ops.wide(mirror_ops.reconcile_mirror(t.mirror, t.posts, t.postmeta)), "aligned-mirror")
     stock = drift.stock_drift(t.movements, t.causes, t.articles, aligned, year, include_unset=True)
-    price = drift.price_drift(t.articles, aligned, vat_percent, include_unset=True)
+    price = drift.price_drift(pricing.highest_prices(t.articles), aligned, vat_percent, include_unset=True)
     published = mirror_ops.apply_changes(mirror_ops.apply_changes(aligned, stock, "qty", "new_qty"), price, "price", "new_price")
     return mirror_ops.add_created(published, replies.record_created(t.create_replies))

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon import DEFAULT_VAT_PERCENT, DEFAULT_YEAR, schemas
-from stockrecon.operators import catalogue, drift, outbox
+from stockrecon.operators import catalogue, drift, outbox, pricing
 from stockrecon.operators import mirror as mirror_ops
+from stockrecon.plans import register
 from stockrecon.plans.mirror import current_mirror, named_run
 from stockrecon.plans.versions import read_latest, save
 from stockrecon.sources import replies
@@ -42,12 +43,15 @@ def _acked(changes: DataFrame, acks: DataFrame) -> DataFrame:
 
 
 def run_publish_stock(spark: SparkSession, data_dir: str, store: str, sender: Sender,
-                      run_id: str | None = None, year: int = DEFAULT_YEAR) -> dict[str, str]:
-    """Stock drift -> saved requests -> sent -> acknowledged rows applied to the mirror."""
+                      run_id: str | None = None, year: int = DEFAULT_YEAR, include_unset: bool = False) -> dict[str, str]:
+    """Stock drift -> saved requests -> sent -> acknowledged rows applied to the mirror.
+
+    ``include_unset`` also fills quantities that were never set.
+    """
     run = named_run("stock", run_id)
     mirror = current_mirror(spark, data_dir, store, run)
     t = Tables(spark, data_dir)
-    changes = drift.stock_drift(t.movements, t.causes, t.articles, mirror, year)
+    changes = drift.stock_drift(t.movements, t.causes, t.articles, mirror, year, include_unset)
     paths = {"changes": save(changes, store, "stock_changes", run)}
     saved = spark.read.parquet(paths["changes"])
     paths["unlinked"] = save(saved.where(F.col("shop_id").isNull()), store, "stock_unlinked", run)
@@ -67,18 +71,32 @@ def publish_prices(articles: DataFrame, mirror: DataFrame, postmeta: DataFrame,
     return mirror_ops.postmeta_set_price(postmeta, changes)
 
 
+def current_postmeta(spark: SparkSession, data_dir: str, store: str, run: str | None = None) -> DataFrame:
+    """The shop's attributes with all prices written so far: the newest version in the
+    store, and attributes that the extract has gained since."""
+    extract = Tables(spark, data_dir).postmeta
+    stored = read_latest(spark, store, "postmeta", run)
+    return extract if stored is None else stored.unionByName(extract.join(stored, "meta_id", "left_anti"))
+
+
 def run_publish_prices(spark: SparkSession, data_dir: str, store: str, run_id: str | None = None,
-                       vat_percent=DEFAULT_VAT_PERCENT) -> dict[str, str]:
-    """Writes the new postmeta and mirror versions and reports unlinked drift.  There
-    is no cap on the number of changed rows."""
+                       vat_percent=DEFAULT_VAT_PERCENT, include_unset: bool = False,
+                       articles: DataFrame | None = None) -> dict[str, str]:
+    """Writes the new postmeta and mirror versions and reports unlinked drift.
+
+    Both start from what the last run left, so its prices stay where nothing has changed.
+    A SKU of several articles has the highest of their prices, so that the runs agree on
+    one.  ``include_unset`` also fills prices that were never set; ``articles`` replaces
+    those of the extract.  There is no cap on the number of changed rows.
+    """
     run = named_run("prices", run_id)
     mirror = current_mirror(spark, data_dir, store, run)
-    t = Tables(spark, data_dir)
-    changes = drift.price_drift(t.articles, mirror, vat_percent)
-    paths = {"changes": save(changes, store, "price_changes", run)}
+    prices = pricing.highest_prices(Tables(spark, data_dir).articles if articles is None else articles)
+    paths = {"changes": save(drift.price_drift(prices, mirror, vat_percent, include_unset), store, "price_changes", run)}
     saved = spark.read.parquet(paths["changes"])
     paths["unlinked"] = save(saved.where(F.col("shop_id").isNull()), store, "price_unlinked", run)
-    paths["postmeta"] = save(mirror_ops.postmeta_set_price(t.postmeta, saved), store, "postmeta", run)
+    attributes = current_postmeta(spark, data_dir, store, run)
+    paths["postmeta"] = save(mirror_ops.postmeta_set_price(attributes, saved), store, "postmeta", run)
     paths["mirror"] = save(mirror_ops.apply_changes(mirror, saved, "price", "new_price"), store, "mirror", run)
     return paths
 
@@ -94,7 +112,7 @@ def created_or_offered(new_products: DataFrame, created: DataFrame) -> DataFrame
     """What became of requested products: each one that the shop created, and those to
     offer again because no created product has their SKU."""
     types = lambda outcome, shop_id, price: [F.lit(outcome).alias("outcome"), shop_id.cast("bigint").alias("shop_id"), "sku",
-                                             F.col("qty").cast(schemas.SUM_QTY).alias("qty"), F.col(price).cast(schemas.SUM_PRICE).alias("price")]
+                                             F.col("qty").cast(schemas.SUM_QTY).alias("qty"), F.col(price).cast(schemas.PRICE).alias("price")]
     open_products = new_products.join(created.select(F.col("sku").alias("_sku")).distinct(), F.col("sku") == F.col("_sku"), "left")
     return (created.select(*types("created", F.col("shop_id"), "price"))
             .unionByName(open_products.where(F.col("_sku").isNull()).select(*types("offer", F.lit(None), "net_price"))))
@@ -110,15 +128,10 @@ def run_create_drafts(spark: SparkSession, data_dir: str, store: str, run_id: st
     run = named_run("create", run_id)
     t = Tables(spark, data_dir)
     products = catalogue.new_products(t.movements, t.causes, t.articles, current_mirror(spark, data_dir, store, run), year)
-    waiting = read_latest(spark, store, "open_creates", run)
-    for skus in (waiting, read_latest(spark, store, "created_skus")):
-        if skus is not None:
-            products = products.join(skus.select("sku"), "sku", "left_anti")
-    paths = {"products": save(products, store, "create_products", run)}
+    paths = {"products": save(register.not_asked(products, store, run), store, "create_products", run)}
     offered = spark.read.parquet(paths["products"])
+    paths["register"] = register.enter_requests(offered, store, run)
     paths["bodies"] = save(outbox.create_batches(catalogue.project_draft_product(offered)), store, "create_bodies", run)
-    asked = offered.select("sku")
-    paths["open"] = save(asked if waiting is None else waiting.union(asked), store, "open_creates", run)
     return paths
 
 
@@ -134,8 +147,5 @@ def run_record_created(spark: SparkSession, data_dir: str, store: str, run_id: s
              "failed": save(replies.failed_items(r), store, "reply_failed_items", run)}
     created = replies.record_created(r)
     paths["mirror"] = save(mirror_ops.add_created(current_mirror(spark, data_dir, store, run), created), store, "mirror", run)
-    known = read_latest(spark, store, "created_skus", run)
-    skus = created.select("sku")
-    paths["created"] = save((skus if known is None else skus.union(known)).distinct(), store, "created_skus", run)
-    paths["open"] = save(skus.limit(0), store, "open_creates", run)
+    paths["register"] = register.settle(created, store, run)
     return paths

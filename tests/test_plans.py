@@ -2,6 +2,7 @@
 
 import json
 import os
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from stockrecon import jobs, schemas
 from stockrecon.operators import drift
 from stockrecon.operators.mirror import EmptyShopListing
-from stockrecon.plans import cycle, ingest, mirror, publish
+from stockrecon.plans import cycle, day, ingest, mirror, publish
 from stockrecon.plans.versions import read_latest, save
 from stockrecon.sources.tables import Tables, read_table
 from tests.conftest import data_root
@@ -166,3 +167,74 @@ def test_an_empty_shop_listing_writes_nothing(spark, scratch_dir):
     with pytest.raises(EmptyShopListing):
         mirror.run_reconcile_mirror(spark, scratch_dir, os.path.join(scratch_dir, "store"))
     assert read_latest(spark, os.path.join(scratch_dir, "store"), "mirror") is None
+
+
+def write_tables(spark, folder, **changed):
+    """The tables of the small data set with some replaced; returns the folder."""
+    for name in schemas.TABLES:
+        changed.get(name, read_table(spark, sf("sf0.001"), name)).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_a_second_price_run_keeps_what_the_first_one_wrote(spark, scratch_dir):
+    first = publish.run_publish_prices(spark, sf(), scratch_dir)
+    second = publish.run_publish_prices(spark, sf(), scratch_dir)
+    before, after = spark.read.parquet(first["postmeta"]), spark.read.parquet(second["postmeta"])
+    assert before.exceptAll(after).count() == after.exceptAll(before).count() == 0
+    assert before.exceptAll(read_table(spark, sf(), "postmeta")).count() > 0
+
+
+def test_runs_of_both_kinds_ask_for_a_product_once(spark, scratch_dir):
+    creates = lambda run: {r["sku"] for r in spark.read.parquet(run["changes"]).where("action = 'create'").collect()}
+    products = lambda run: {r["sku"] for r in spark.read.parquet(run["products"]).collect()}
+    first = creates(cycle.run_sync_cycle(spark, sf(), scratch_dir))
+    assert first and not creates(cycle.run_sync_cycle(spark, sf(), scratch_dir))
+    assert not products(publish.run_create_drafts(spark, sf(), scratch_dir))
+    publish.run_record_created(spark, sf(), scratch_dir)
+    made = {r["sku"] for r in jobs.record_created(spark, sf()).collect()}
+    assert products(publish.run_create_drafts(spark, sf(), scratch_dir)) == first - made != first
+    assert not creates(cycle.run_sync_cycle(spark, sf(), scratch_dir))
+
+
+def test_a_sku_of_two_articles_keeps_the_higher_price(spark, scratch_dir):
+    t = Tables(spark, sf("sf0.001"))
+    sku = t.mirror.where("shop_id is not null").join(t.posts.where("post_type = 'product'"), "shop_id").join(t.postmeta.where("meta_key = '_sku'"), "shop_id").first()["sku"]
+    articles = spark.createDataFrame([(1, sku, None, None, Decimal(10), None, None), (2, sku, None, None, Decimal(20), None, None)], schemas.ARTICLES)
+    at = write_tables(spark, os.path.join(scratch_dir, "data"), articles=articles,
+                      mirror=t.mirror.withColumn("price", F.lit("24.4").cast(schemas.PRICE)))
+    again = write_tables(spark, os.path.join(scratch_dir, "again"), articles=articles, mirror=jobs.current_mirror(spark, at).select(
+        "shop_id", "sku", F.col("qty").cast(schemas.QTY), F.col("price").cast(schemas.PRICE)))
+    for folder in (at, again):
+        rows = jobs.current_mirror(spark, folder).where((F.col("sku") == sku) & F.col("shop_id").isNotNull())
+        assert {r["price"] for r in rows.collect()} == {Decimal("24.4")}
+    assert jobs.current_mirror(spark, at).exceptAll(jobs.current_mirror(spark, again)).count() == 0
+
+
+def test_links_are_repaired_only_where_they_are_certain(spark, scratch_dir):
+    product = lambda i: (i, "product", "draft", None)
+    sku = lambda meta, i, value: (meta, i, "_sku", value)
+    posts = [*map(product, range(1, 8)), (8, "page", "publish", None)]
+    attributes = [sku(1, 1, "ONE"), sku(2, 2, "TWICE"), sku(3, 3, "TWICE"), sku(4, 4, "ROWS"), sku(5, 5, "TAKEN"), sku(6, 6, "OLD"), sku(7, 6, "NEW"),
+                  sku(8, 7, ""), sku(9, 8, "PAGE")]
+    unlinked = ["ONE", "TWICE", "ROWS", "ROWS", "TAKEN", "OLD", "NEW", "", "PAGE", "one", None]
+    rows = [(None, s, Decimal(i), None) for i, s in enumerate(unlinked)] + [(5, "OTHER", None, None), (5, "OTHER", None, None)]
+    at = write_tables(spark, os.path.join(scratch_dir, "data"), posts=spark.createDataFrame(posts, schemas.POSTS),
+                      postmeta=spark.createDataFrame(attributes, schemas.POSTMETA), mirror=spark.createDataFrame(rows, schemas.MIRROR))
+    first = mirror.run_repair_links(spark, at, scratch_dir)
+    got = spark.read.parquet(first["mirror"])
+    assert got.count() == len(rows)
+    assert {(r["shop_id"], r["sku"], r["qty"]) for r in got.where("shop_id <> 5").collect()} == {(1, "ONE", Decimal(0)), (6, "NEW", Decimal(6))}
+    reasons = {r["sku"]: r["reason"] for r in spark.read.parquet(first["unlinked"]).collect()}
+    none = "no shop product has the sku"
+    assert reasons == {"TWICE": "several shop products have the sku", "ROWS": "several unlinked rows have the sku", "TAKEN": "another row has the shop product",
+                       "OLD": none, "": none, "PAGE": none, "one": none, None: "the row has no sku"}
+    again = spark.read.parquet(mirror.run_repair_links(spark, at, scratch_dir)["mirror"])
+    assert again.exceptAll(got).count() == got.exceptAll(again).count() == 0
+
+
+def test_a_day_ends_in_the_expected_mirror_with_its_counts(spark, scratch_dir):
+    paths = day.run_day(spark, sf(), scratch_dir, accept_all)
+    got, expected = spark.read.parquet(paths["mirror"]), jobs.current_mirror(spark, sf())
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+    counts = {r["step"]: r["n"] for r in spark.read.parquet(paths["counts"]).collect()}
+    assert set(counts) == {"added", "removed", "restocked", "repriced", "created"} and counts["restocked"] > 0

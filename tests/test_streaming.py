@@ -1,10 +1,11 @@
 """Streaming jobs: split input, stop and restart, replays across micro-batches."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from stockrecon import jobs
+from stockrecon import jobs, schemas
 from stockrecon.sources.tables import Tables, read_table
 from stockrecon.streaming import ledger, shop
 from tests.compare import diff, spark_rows
@@ -70,3 +71,36 @@ def test_pages_and_replies_streams(spark, scratch_dir):
     got = shop.stream_record_created(spark, landing, read_table(spark, d, "mirror"),
                                      os.path.join(scratch_dir, "replies_out"))
     assert diff(spark_rows(got), spark_rows(jobs.record_created(spark, d))) == ([], [])
+
+
+def test_drift_is_read_from_a_snapshot_and_newer_batches(spark, scratch_dir):
+    d = os.path.join(data_root(), "sf0.001")
+    t = Tables(spark, d)
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    land = land_parts(spark, read_table(spark, d, "movements"), landing, 5)
+    for i in range(5):
+        land(i)
+        result = ledger.stream_stock_drift(spark, landing, t.causes, t.articles, t.mirror, out, snapshot_every=2)
+    assert diff(spark_rows(result), spark_rows(jobs.stock_drift(spark, d))) == ([], [])
+    read = {f.split("/balances/")[1].split("/")[0].split("-")[0] for f in ledger.current_balances(spark, out).inputFiles()}
+    newest = max(int(f.split("=")[1]) for f in read if f.startswith("snapshot="))
+    assert newest >= 1 and all(int(f.split("=")[1]) > newest for f in read if f.startswith("batch="))
+
+
+def test_unanswered_requests_are_listed_once_and_only_when_certain(spark, scratch_dir):
+    start = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    at = lambda seconds: start + dt.timedelta(seconds=seconds)
+    folders = [os.path.join(scratch_dir, n) for n in ("requests", "replies")]
+
+    def arrive(requests, replies):
+        spark.createDataFrame(requests, shop.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(folders[0])
+        rows = [(i, run, batch, 500, time, "") for i, (run, batch, time) in enumerate(replies)]
+        spark.createDataFrame(rows, schemas.CREATE_REPLIES).coalesce(1).write.mode("append").parquet(folders[1])
+        found = shop.stream_unanswered_creates(spark, *folders, os.path.join(scratch_dir, "out"))
+        return sorted((r["run_id"], r["batch_no"]) for r in found.collect())
+
+    assert arrive([(1, 0, at(0)), (1, 1, at(0)), (1, 2, at(10)), (1, 3, at(20))], [(1, 0, at(5)), (1, 0, at(30))]) == []
+    # exactly at the limit is in time, a moment later is not
+    assert arrive([(2, 0, at(700))], [(1, 1, at(600)), (1, 2, at(611)), (9, 9, at(700))]) == [(1, 2), (1, 3)]
+    late = (shop.CLOCK_RUN, 0, at(90_000))
+    assert arrive([late], [late]) == [(1, 2), (1, 3), (2, 0)]
