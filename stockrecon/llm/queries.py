@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockrecon.llm import (encoding, mixing, neighbours, quality, repeats, secrets, simhash, token_counts, topk,
+from stockrecon.llm import (encoding, manifest, mixing, neighbours, quality, repeats, secrets, simhash, token_counts, topk,
                             toxicity)
 from stockrecon.session import written
 
@@ -102,3 +102,17 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = token_counts.count_tokens(_documents(spark, data_dir))
     return counted.select("doc_id", token_counts.text_bytes().alias("n_bytes"), "n_tokens",
                           (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof against the root of the table's manifest.
+
+    Every fifth document or so has its text put in lower case after the manifest was made, so
+    that its proof fails if that changed anything.
+    """
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    tampered = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
+    text = F.when(tampered, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    proofs = manifest.manifest(table(spark, data_dir, "documents"), "source", "doc_id", ["doc_id", "source", "lang", "n_chars", "text"], {"text": text})
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("path")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
