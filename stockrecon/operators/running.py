@@ -18,8 +18,9 @@ def _add(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
 
-# how a total over a range is made and joined with what came before it
-FOLDS = {"sum": (F.sum, _add), "max": (F.max, F.greatest)}
+# how a total over a range is made and joined with what came before it; "all" is the sum
+# over all rows of the key
+FOLDS = {"sum": (F.sum, _add), "max": (F.max, F.greatest), "all": (F.sum, lambda whole, _: whole)}
 
 
 def deal_by_range(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -32,14 +33,15 @@ def running(dealt: DataFrame, key: str, order: list[str], **totals: tuple[str, C
     """``dealt`` with one column for each of ``totals``, given as ``name=(fold, value)``.
 
     A row's total covers its key's rows up to and including itself, in ``order``, which
-    must not tie.  Null values add nothing; a total over nothing but nulls is null.
+    must not tie; with the fold ``all`` it covers all of them.  Keys must not be null.  Null values add nothing; a total over nothing but nulls is null.
     """
     so_far = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     whole = dealt.groupBy(key, "_range").agg(*[FOLDS[fold][0](value).alias(name) for name, (fold, value) in totals.items()])
-    earlier = whole.select(key, "_range", *[FOLDS[fold][0](name).over(before).alias(f"_before_{name}")
-                                            for name, (fold, _) in totals.items()])
-    own = dealt.select("*", *[FOLDS[fold][0](value).over(so_far).alias(f"_own_{name}") for name, (fold, value) in totals.items()])
-    return own.join(earlier, [key, "_range"]).select(
-        *dealt.columns, *[FOLDS[fold][1](F.col(f"_before_{name}"), F.col(f"_own_{name}")).alias(name)
+    other = whole.select(key, "_range", *[FOLDS[fold][0](name).over(Window.partitionBy(key) if fold == "all" else before).alias(f"_other_{name}")
+                                          for name, (fold, _) in totals.items()])
+    own = dealt.select("*", *[(F.lit(None) if fold == "all" else FOLDS[fold][0](value).over(so_far)).alias(f"_own_{name}")
+                              for name, (fold, value) in totals.items()])
+    return own.join(other, [key, "_range"]).select(
+        *dealt.columns, *[FOLDS[fold][1](F.col(f"_other_{name}"), F.col(f"_own_{name}")).alias(name)
                           for name, (fold, _) in totals.items()])

@@ -35,11 +35,10 @@ def stock_age_layers(movements: DataFrame, causes: DataFrame, year: int = DEFAUL
     signed = F.col("signed_qty")
     moves = deal_by_range(counted_movements(movements, causes, year, unique, ["sku", "moved_at"])
                           .where(F.col("sku").isNotNull() & (signed != 0)), "sku", order)
-    left = moves.where(signed < 0).groupBy("sku").agg(F.sum(-signed).alias("left"))
-    receipts = running(moves.where(signed > 0), "sku", order, so_far=("sum", signed)).join(left, "sku", "left")
-    remaining = F.least(signed.cast(schemas.SUM_QTY), (F.col("so_far") - _or_zero(F.col("left"))).cast(schemas.SUM_QTY))
-    return (receipts.select("movement_id", "sku", "moved_at", signed.cast("decimal(29,3)").alias("received"), remaining.alias("remaining"))
-            .where(F.col("remaining") > 0))
+    rows = running(moves, "sku", order, so_far=("sum", F.greatest(signed, F.lit(0))), left=("all", F.greatest(-signed, F.lit(0))))
+    remaining = F.least(signed.cast(schemas.SUM_QTY), (F.col("so_far") - F.col("left")).cast(schemas.SUM_QTY))
+    return (rows.select("movement_id", "sku", "moved_at", signed.cast("decimal(29,3)").alias("received"), remaining.alias("remaining"))
+            .where((F.col("received") > 0) & (F.col("remaining") > 0)))
 
 
 def stockout_periods(movements: DataFrame, causes: DataFrame, year: int = DEFAULT_YEAR, unique: bool = False) -> DataFrame:
