@@ -127,16 +127,16 @@ def proof_text(path: Column) -> Column:
     return F.array_join(F.transform(F.reverse(path), lambda s: F.concat(s["before"], s["after"])), "")
 
 
-def manifest(rows: DataFrame, group: str, order: str, columns: list[str], altered: dict[str, Column] | None = None) -> DataFrame:
+def manifest(rows: DataFrame, group: str, order: str, columns: list[str], now: dict[str, Column] | None = None) -> DataFrame:
     """Every row of a table with its place in the manifest and the proof of it.
 
     A row's leaf covers ``columns`` (null differs from empty text); trees are made for each
     value of ``group``, in byte order with null first, over rows by ``order``.  Returned are
     ``<order>, leaf, subroot, root, path`` and ``folded_root``: the root recomputed from the
-    row and its path.  ``altered`` replaces columns before that, to show what a changed row
-    leads to.  Repeated rows are leaves of their own.  An empty table has no rows here.
+    row and its path.  ``now`` gives the present values of columns that may have changed since
+    the manifest was made.  Repeated rows are leaves of their own.  An empty table has no rows here.
     """
-    changed = [(altered or {}).get(c, F.col(c)) for c in columns]
+    changed = [(now or {}).get(c, F.col(c)) for c in columns]
     leaves = rows.select(field(F.col(group)).alias("group"), F.col(group).alias("name"), F.col(order).alias("key"),
                          digest(*[field(F.col(c)) for c in columns]).alias("leaf"), digest(*map(field, changed)).alias("now"))
     own = build(leaves, ["key"])

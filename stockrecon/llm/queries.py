@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stockrecon.llm import (encoding, manifest, mixing, neighbours, quality, repeats, secrets, simhash, token_counts, topk,
-                            toxicity)
+from stockrecon.llm import (encoding, mixing, neighbours, quality, repeats, secrets, simhash, token_counts, topk,
+                            toxicity, transducer)
+from stockrecon.llm.batches import append_columns
 from stockrecon.session import written
 
 TOXIC_SCORE = 0.7
@@ -104,15 +109,15 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                           (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
-def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's proof against the root of the table's manifest.
+def encode_many_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids under the many-language vocabulary, and of the text
+    decoded from them."""
+    tokens = transducer.encode(_documents(spark, data_dir)).select("doc_id", "ids")
 
-    Every fifth document or so has its text put in lower case after the manifest was made, so
-    that its proof fails if that changed anything.
-    """
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    tampered = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
-    text = F.when(tampered, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
-    proofs = manifest.manifest(table(spark, data_dir, "documents"), "source", "doc_id", ["doc_id", "source", "lang", "n_chars", "text"], {"text": text})
-    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("path")), 256).alias("proof_sha256"),
-                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+    def digests(ids):
+        data, ends = memoryview(ids.flatten().to_numpy().astype("<u4")).cast("B"), np.cumsum([0, *ids.value_lengths().to_pylist()]) * 4
+        return [pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])])]
+
+    named = append_columns(tokens, "ids", [T.StructField("ids_sha256", T.StringType())], lambda: digests)
+    ready = named.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids_sha256", "ids")
+    return transducer.decode(ready).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

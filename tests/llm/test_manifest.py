@@ -3,7 +3,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from stockrecon.llm import manifest, queries
+from stockrecon.llm import manifest
 from tests.llm.rows import documents, odd_texts
 
 
@@ -72,16 +72,3 @@ def test_repeated_rows_and_empty_tables(spark):
     rows = found(twice).collect()
     assert len(rows) == 80 and all(r["folded_root"] == r["root"] for r in rows)
     assert found(docs.limit(0)).count() == 0
-
-
-def test_query_finds_the_altered_documents(spark, scratch_dir):
-    docs = documents(spark, [*odd_texts(), *["Some Text"] * 30])
-    docs.write.parquet(scratch_dir + "/documents.parquet")
-    rows = queries.prove_documents(spark, scratch_dir).collect()
-    want = plain_manifest(docs.collect())
-    altered = {r["doc_id"] for r in docs.where("crc32(cast(doc_id as string)) % 5 = 0 and text rlike '[A-Z]'").collect()}
-    assert {r["doc_id"] for r in rows if not r["verified"]} == altered != set()
-    for r in rows:
-        leaf, subroot, root, proof, folded = want[r["doc_id"]]
-        assert (r["leaf"], r["subroot"], r["root"], r["proof_sha256"]) == (leaf, subroot, root, sha(proof))
-        assert r["folded_root"] == (folded if r["doc_id"] in altered else root)
