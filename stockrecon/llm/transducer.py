@@ -1,4 +1,4 @@
-"""Byte-level byte-pair encoding by a finite-state transducer, and streaming decoding.
+"""Byte-level byte-pair encoding by a finite-state transducer.
 
 Tokens that stand side by side are a text's encoding exactly if each pair of neighbours
 is the encoding of its joined bytes.  So the merges become an automaton that reads bytes:
@@ -12,29 +12,28 @@ text first leads there.
 from __future__ import annotations
 
 import base64
-import codecs
 import os
 from functools import lru_cache
+from itertools import islice
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from stockrecon.llm.batches import append_columns
 from stockrecon.llm.byte_bpe import chunks
+from stockrecon.llm.decoding import text_decoder
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 # how text is cut into the pieces that are encoded on their own
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# what a worker keeps of each kind; when there is more it starts anew
-STATES = 150_000
-PAIRS = 400_000
-REMEMBERED = 600_000
-# decoded bytes that are turned into text at once
-DECODED_BYTES = 1 << 20
+# what a worker keeps of each kind; what comes first is the most common, so it stays
+STATES = 80_000
+PAIRS = 250_000
+REMEMBERED = 350_000
+KEPT = 120_000
 
 
 def ranks_path(path: str | None = None) -> str:
@@ -97,7 +96,7 @@ class Transducer:
                     self.token.append(-1)
                 node = self.children[node][byte]
             self.token[node] = rank
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.start = State((((), -1, 0),), ())
         self.states: dict[tuple, State] = {}
 
@@ -123,9 +122,8 @@ class Transducer:
                 i += 1
             else:
                 j += 1
-        if len(self.apart) >= PAIRS:
-            self.apart.clear()
-        self.apart[first, second] = known
+        if len(self.apart) < PAIRS:
+            self.apart[first << 32 | second] = known
         return known
 
     def _step(self, state: State, byte: int) -> tuple[State, bytes]:
@@ -138,7 +136,7 @@ class Transducer:
             if children[child]:
                 after.append((pending, last, child))
             if complete is None and (token := tokens[child]) >= 0:
-                if last < 0 or ((known := apart((last, token))) is None and self._stay_apart(last, token)) or known:
+                if last < 0 or ((known := apart(last << 32 | token)) is None and self._stay_apart(last, token)) or known:
                     complete = *pending, token
         if complete is None:
             raise ValueError(f"the vocabulary cannot encode byte {byte}")
@@ -155,10 +153,10 @@ class Transducer:
                 after = [(pending[sure:], last, node) for pending, last, node in after]
         hypotheses = tuple(after)
         if (reached := self.states.get(hypotheses)) is None:
+            reached = State(hypotheses, complete)
             if len(self.states) >= STATES:
-                self.states.clear()
-                self.start.steps.clear()
-            reached = self.states[hypotheses] = State(hypotheses, complete)
+                return reached, emitted  # used once and forgotten
+            self.states[hypotheses] = reached
         state.steps[byte] = found = reached, emitted
         return found
 
@@ -187,11 +185,12 @@ class TextEncoder:
     def _learn(self, parts: list[str]) -> None:
         new = set(parts).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set(parts)
-        encode = self.transducer.encode
+            self.known = dict(islice(self.known.items(), KEPT))
+            new = set(parts).difference(self.known)
+        known, encode = self.known, self.transducer.encode
         for chunk in new:
-            self.known[chunk] = b"".join([encode(piece.encode()) for piece in self.pieces(chunk)])
+            # a piece may have come before as a chunk of its own
+            known[chunk] = b"".join([known.get(piece) or encode(piece.encode()) for piece in self.pieces(chunk)])
 
     def encode(self, text: str) -> bytes:
         parts = chunks(text)
@@ -225,32 +224,9 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", path: str | No
     return append_columns(docs, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], lambda: text_encoder(path, pieces))
 
 
-def stream_text(data: memoryview, size: int = DECODED_BYTES) -> str:
-    """Bytes as text, read in slices by a decoder that keeps unfinished characters between
-    them; bytes that are no UTF-8 become replacement characters."""
-    decoder = codecs.getincrementaldecoder("utf-8")("replace")
-    return "".join([decoder.decode(data[i:i + size], i + size >= len(data)) for i in range(0, len(data), size)])
-
-
 def decode(tokens: DataFrame, ids: str = "ids", text: str = "decoded", path: str | None = None) -> DataFrame:
     """``tokens`` with ``text``, decoded from the ids; null ids give the empty text."""
     path = ranks_path(path)
 
-    def make():
-        known = sorted((i, t) for t, i in read_ranks(path).items())
-        numbers, strings = np.array([i for i, _ in known]), pa.array([t for _, t in known], pa.large_binary())
-
-        def run(rows: pa.ListArray) -> list[pa.Array]:
-            flat = rows.flatten().to_numpy()
-            places = np.searchsorted(numbers, flat)
-            if len(flat) and (places.max() >= len(numbers) or (numbers[places] != flat).any()):
-                raise ValueError("an id is not in the vocabulary")
-            found = strings.take(pa.array(places))
-            # the taken strings lie one after the other, so a text is a stretch of their bytes
-            starts = np.frombuffer(found.buffers()[1], dtype=np.int64)[found.offset:found.offset + len(found) + 1] if len(found) else np.zeros(1, np.int64)
-            data = memoryview(found.buffers()[2] or b"")
-            ends = starts[np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])].tolist()
-            return [pa.array([stream_text(data[a:b]) for a, b in zip(ends, ends[1:])], pa.string())]
-        return run
-
-    return append_columns(tokens, ids, [T.StructField(text, T.StringType())], make)
+    return append_columns(tokens, ids, [T.StructField(text, T.StringType())],
+                          lambda: text_decoder({i: t for t, i in read_ranks(path).items()}))

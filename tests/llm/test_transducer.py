@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from stockrecon.llm import transducer
+from stockrecon.llm import decoding, transducer
 from tests.llm.rows import documents
 from tests.llm.test_tokens import TEXTS
 
@@ -27,7 +27,7 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, library):
 
 
 def test_every_token_and_pairs_of_tokens_encode_like_the_library(library, monkeypatch):
-    monkeypatch.setattr(transducer, "STATES", 500)  # states are forgotten and made again
+    monkeypatch.setattr(transducer, "STATES", 500)  # most states are used once and forgotten
     own = transducer.Transducer(transducer.read_ranks(transducer.ranks_path()))
     tokens = sorted(own.ranks, key=own.ranks.get)
     for first, second in zip(tokens[::7], reversed(tokens[::7])):
@@ -46,5 +46,5 @@ def test_ids_cut_within_a_character_decode_like_the_library(spark, library):
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 1000])
 def test_slices_may_end_anywhere(size):
     text = "aé東🙂" * 5
-    assert transducer.stream_text(memoryview(text.encode()), size) == text
-    assert transducer.stream_text(memoryview(text.encode()[:-1]), size) == text[:-1] + "\ufffd"
+    assert decoding.stream_text(memoryview(text.encode()), size) == text
+    assert decoding.stream_text(memoryview(text.encode()[:-1]), size) == text[:-1] + "\ufffd"
