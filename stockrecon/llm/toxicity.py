@@ -27,6 +27,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 # digits and signs can stand for letters
 WORD = re.compile(r"[@$]?[^\W_]+(?:[@$!*#+|]+[^\W_]+)*")
 STEM_LENGTHS = range(4, 13)
+# labelled rows of each kind that the lexicon is learned from, about so many if there are more
+LEXICON_ROWS = 100_000
 # labelled rows of each kind that the features' weights are learned from
 TRAINING_ROWS = 3000
 # chance that the lexicon holds any term that is no more common in abusive texts
@@ -37,7 +39,7 @@ FUZZY_LENGTH = 5
 MISSPELLED_SHARE = 0.8
 WINDOW = 60
 QUOTED_SHARE = 0.3
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 REPORTING = re.compile(r"\b(?:said|says|called|calls|wrote|quote[sd]?|word|term|insult|dijo|dice|palabra|sagte|nannte|wort|dit|mot|appelé)\b", re.I)
 QUOTES = re.compile(r"""["“”„«»]""")
 
@@ -262,11 +264,13 @@ def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "toxic",
-          training_rows: int = TRAINING_ROWS) -> Model:
-    """Learns the lexicon from all labelled rows, and weights from ``training_rows`` of each kind.
+          training_rows: int = TRAINING_ROWS, lexicon_rows: int = LEXICON_ROWS) -> Model:
+    """Learns the lexicon from ``lexicon_rows`` labelled rows of each kind, and weights from
+    ``training_rows``.
 
-    Terms are counted on the executors.  The rows for the weights are those with the
-    smallest hash of their id; their features, a few numbers a row, are fitted here.
+    Hashes of their ids choose the rows.  These bounds keep the chosen ids small enough to
+    send to every executor, so that no text is moved to meet its label.  Terms are counted
+    there; the features of the rows for the weights, a few numbers a row, are fitted here.
     Without rows of both kinds the model finds nothing and scores everything 0.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("toxic"))
@@ -278,11 +282,13 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str
     texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     sample = written(texts.join(F.broadcast(chosen), "id").select("text", "toxic"), "toxicity-sample")
     taken = {k: min(n, training_rows) for k, n in sizes.items()}
-    distinct = written(_distinct(texts, known), "toxicity-texts")
+    share = F.when(F.col("toxic") == 1, lexicon_rows / sizes[1]).otherwise(lexicon_rows / sizes[0])
+    for_terms = known.where(F.pmod(F.xxhash64(F.lit("terms"), "id"), F.lit(1 << 30)) < share * (1 << 30))
+    distinct = written(_distinct(texts, F.broadcast(for_terms)), "toxicity-texts")
     counted = {r["toxic"]: r["n"] for r in distinct.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(counted) < 2:
         return Model({}, ())
-    terms = _choose(written(_stem_counts(texts.join(distinct, "id")), "toxicity-stems"), counted[1], counted[0])
+    terms = _choose(written(_stem_counts(texts.join(F.broadcast(distinct), "id")), "toxicity-stems"), counted[1], counted[0])
     ordinary = _ordinary(sample, terms, taken[1], taken[0]) if terms else frozenset()
     rows = _with_features(sample, terms, ordinary).select("toxic", "features").collect()  # bounded by the sample
     if not terms or len({r["toxic"] for r in rows}) < 2:
