@@ -10,22 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from stockrecon.llm.batches import append_columns
 from stockrecon.llm.byte_bpe import Vocabulary, as_bytes, chunks, vocabulary, vocabulary_path, whole_tokens
+from stockrecon.llm.decoding import text_decoder
 
 # chunks and pairs of tokens that a task remembers; it forgets them when there are more
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 # bytes of text encoded at once: the more words there are, the more beginnings they share
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 # letters at a token's end by which the possible lengths of a last token are looked up
 ENDING = 3
 
@@ -135,13 +135,6 @@ def decode(tokens: DataFrame, ids: str = "ids", text: str = "decoded", path: str
 
     def make():
         known = vocabulary(path)
-        pieces = {i: t.encode("latin-1") for t, i in known.ids.items()} | {i: t.encode() for t, i in known.special.items()}
-
-        def run(rows: pa.ListArray) -> list[pa.Array]:
-            found = [*map(pieces.__getitem__, rows.flatten().to_numpy().tolist())]
-            sizes = pc.fill_null(pc.list_value_length(rows), 0).to_pylist()
-            ends = [0, *accumulate(sizes)]
-            return [pa.array([b"".join(found[a:b]).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string())]
-        return run
+        return text_decoder({i: t.encode("latin-1") for t, i in known.ids.items()} | {i: t.encode() for t, i in known.special.items()})
 
     return append_columns(tokens, ids, [T.StructField(text, T.StringType())], make)
