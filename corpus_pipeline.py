@@ -41,14 +41,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """All documents, with credentials in their text replaced by a mark."""
     columns = docs.columns
     keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))  # ids may repeat
-    found = secrets.find_secrets(keyed, "_row").where(F.size("spans") > 0).dropDuplicates(["_row"])
-    joined = keyed.join(found, "_row", "left").select(*columns, "spans")
+    found = secrets.find_secrets(keyed, "_row").where(F.size("spans") > 0).dropDuplicates(["_row"]).select("_row", F.col("spans").alias("_found"))
+    joined = keyed.join(found, "_row", "left").select(*columns, "_found")
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 at = part.schema.get_field_index("text")
-                texts = secrets.redact(part.column("text").to_pylist(), part.column("spans").to_pylist())
+                texts = secrets.redact(part.column("text").to_pylist(), part.column("_found").to_pylist())
                 yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).select(columns)
 
     return joined.mapInArrow(run, docs.schema).withColumn("n_chars", F.length("text").cast("bigint")).select(columns)
