@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon import DEFAULT_YEAR, schemas
+from stockrecon.functions.flags import counts_for_stock, stock_sign
 from stockrecon.functions.time import utc_month_start
 from stockrecon.operators.components import connected_components
 from stockrecon.operators.ledger import counted_movements, scan_ledger_year, unique_movements
 from stockrecon.operators.running import deal_by_range, running
+from stockrecon.session import written
 
 
 def stock_history(movements: DataFrame, causes: DataFrame, year: int = DEFAULT_YEAR, unique: bool = False) -> DataFrame:
@@ -114,18 +116,24 @@ def approx_qty_quantiles(movements: DataFrame, accuracy: int = 10000, unique: bo
 def hot_sku_balance(movements: DataFrame, causes: DataFrame, year: int = DEFAULT_YEAR, k: int = 10,
                     unique: bool = False) -> DataFrame:
     """The ``k`` SKUs with most movements in the year, their share of movements and
-    their counted balance.  Counting is a map-side-combined aggregation; the top-k
-    list (k rows) is broadcast to narrow the balance computation."""
+    their counted balance.
+
+    Movements and signed quantity are summed together, so the ledger is read and
+    shuffled once; the sums per SKU are saved, as both the total and the list need them.
+    """
+    signs = (causes.where(counts_for_stock(F.col("flags")))
+             .select("cause", stock_sign(F.col("flags")).alias("sign")).distinct()
+             .groupBy("cause").agg(F.sum("sign").alias("sign")))
     m = scan_ledger_year(movements, year).where(F.col("sku").isNotNull())
-    m = m if unique else unique_movements(m, ["sku", "cause", "qty", "year"])
-    counts = m.groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.col("n").desc(), F.col("sku").asc()).limit(k)
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    top_skus = top.select("sku")
-    counted = counted_movements(m.join(F.broadcast(top_skus), "sku", "left_semi"), causes, None, True, ["sku"])
-    bal = counted.groupBy("sku").agg(F.sum("signed_qty").cast(schemas.SUM_QTY).alias("balance"))
-    share = (F.col("n") / F.lit(total)).cast("double") if total else F.lit(None).cast("double")
-    return top.join(bal, "sku", "left").select("sku", "n", share.alias("share"), "balance")
+    m = m if unique else unique_movements(m, ["sku", "cause", "qty"])
+    sums = written(m.join(F.broadcast(signs), "cause", "left").groupBy("sku")
+                   .agg(F.count(F.lit(1)).alias("n"),
+                        F.sum((F.col("qty") * F.col("sign")).cast("decimal(29,3)")).cast(schemas.SUM_QTY).alias("balance")),
+                   "sku-volume")
+    total = sums.agg(F.sum("n").alias("total"))
+    return (sums.orderBy(F.col("n").desc(), F.col("sku").asc()).limit(k)
+            .crossJoin(F.broadcast(total))
+            .select("sku", "n", (F.col("n") / F.col("total")).cast("double").alias("share"), "balance"))
 
 
 def barcode_clusters(barcodes: DataFrame, articles: DataFrame | None = None) -> DataFrame:

@@ -81,11 +81,15 @@ def unlinked_mirror_rows(mirror: DataFrame, articles: DataFrame) -> DataFrame:
 
 def duplicate_movements(movements: DataFrame) -> DataFrame:
     """Movement ids delivered more than once: copies, whether all copies agree in
-    every column (nulls equal), and the year of the most recently loaded copy."""
-    row = F.struct(*[F.col(c) for c in movements.columns])
-    return (movements.groupBy("movement_id")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 (F.min(row) == F.max(row)).alias("identical"),
+    every column (nulls equal), and the year of the most recently loaded copy.
+
+    Each row is shuffled once, by its id; equal copies are then counted together, and an
+    id whose copies agree has one such count.
+    """
+    return (movements.repartition("movement_id")
+            .groupBy(*movements.columns).agg(F.count(F.lit(1)).alias("_equal"))
+            .groupBy("movement_id")
+            .agg(F.sum("_equal").alias("copies"), (F.count(F.lit(1)) == 1).alias("identical"),
                  F.max_by("year", "loaded_at").alias("year"))
             .where(F.col("copies") >= 2))
 

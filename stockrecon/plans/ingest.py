@@ -44,7 +44,7 @@ def quarantined_movements(movements: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -59,14 +59,14 @@ def run_ingest_movements(spark: SparkSession, raw: DataFrame, ledger_dir: str) -
     stats = raw.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("movement_id").alias("ids")).first()
     clean = clean_movements(raw)
     bad = quarantined_movements(raw)
-    if _exists(spark, ledger_path):
+    if exists(spark, ledger_path):
         # copies of a movement share its year, so only the ledger partitions of the
         # extract's years can hold them (a handful of values, read as a list)
         years = [r[0] for r in raw.select("year").distinct().collect() if r[0] is not None]
         seen = (spark.read.schema(schemas.MOVEMENTS).parquet(ledger_path)
                 .where(F.col("year").isin(years)).select("year", "movement_id"))
         clean = clean.join(seen, ["year", "movement_id"], "left_anti")
-    if _exists(spark, quarantine_path):
+    if exists(spark, quarantine_path):
         seen_bad = spark.read.parquet(quarantine_path).select("movement_id")
         bad = bad.join(seen_bad, "movement_id", "left_anti")
     clean.select(*LEDGER_COLUMNS).write.mode("append").partitionBy("year").parquet(ledger_path)

@@ -40,7 +40,16 @@ def test_ingest_stream_writes_each_movement_once(spark, scratch_dir):
     ledger.stream_ingest_movements(spark, landing, out)
     land(1)
     got = ledger.stream_ingest_movements(spark, landing, out)
-    assert diff(spark_rows(got), spark_rows(jobs.ingest_movements(spark, d))) == ([], [])
+    want = spark_rows(jobs.ingest_movements(spark, d))
+    assert diff(spark_rows(got), want) == ([], [])
+    root = os.path.join(out, "ledger")
+    years = [name for name in os.listdir(root) if name.startswith("year=")]
+    assert years and all(name.startswith(("year=", "_", ".")) for name in os.listdir(root))
+    # a micro-batch that is run again replaces its own rows and leaves the others
+    second = spark.read.parquet(root).where("batch = 1").select(*schemas.MOVEMENTS.names).collect()
+    ledger.append_by_year(spark.createDataFrame(second, schemas.MOVEMENTS), root, 1)
+    again = spark.read.schema(schemas.MOVEMENTS).parquet(root).select(*schemas.MOVEMENTS.names)
+    assert diff(spark_rows(again), want) == ([], [])
 
 
 def test_mirror_stream_versions(spark, scratch_dir):
