@@ -89,7 +89,7 @@ def nearest(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector:
     ``queries`` is a condition on the column ``id``.  ``score`` is the Euclidean distance
     of the original vectors; ties go to the smaller id and a row is not its own neighbour.
     Every row is indexed.  Vectors that are null, zero or not finite take no part.  A
-    query with fewer than ``k`` candidates in a block is compared with the whole block.
+    query with fewer than ``k`` candidates in a tile is compared with the whole tile.
     """
     known = usable(vectors, id_col, vector).where(F.exists("v", lambda x: x != 0))
 
@@ -100,4 +100,4 @@ def nearest(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector:
         at, row = best_rows(query_ids, ids, rough, 2 * k)
         return query_ids[at], ids[row], np.sqrt(((q[at] - x[row]) ** 2).sum(axis=1))
 
-    return search_blocks(known, queries, k, F.asc("score"), "double", find)
+    return search_blocks(known, queries, k, False, "double", find)

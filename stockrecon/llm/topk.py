@@ -73,4 +73,4 @@ def top_products(vectors: DataFrame, queries: Column, id_col: str = "vec_id", ve
         at, row = best_rows(query_ids, ids, -scores, k)
         return query_ids[at], ids[row], scores[at, row].astype(np.int64)
 
-    return search_blocks(whole, queries, k, F.desc("score"), "bigint", find)
+    return search_blocks(whole, queries, k, True, "bigint", find)

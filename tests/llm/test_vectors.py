@@ -26,8 +26,10 @@ def points():
 
 
 def test_products_equal_all_products(spark, points, monkeypatch):
-    monkeypatch.setattr(vectors, "BLOCK_ROWS", 400)
-    monkeypatch.setattr(vectors, "QUERY_ROWS", 10)
+    # several blocks on both sides, and several tiles in each
+    monkeypatch.setattr(vectors, "BLOCK_BYTES", 20 * 32 * 8)
+    monkeypatch.setattr(vectors, "TILE_ROWS", 7)
+    monkeypatch.setattr(vectors, "TILE_QUERIES", 3)
     odd = [(5000, None), (5001, [NAN] * 32), (5002, [None] * 32), (5003, [INF] * 32), (5050, [0.0] * 32)]
     got = ranked(topk.top_products(table(spark, points, odd), F.col("id") % 50 == 0))
     x = np.floor(256 * np.vstack([points, np.zeros(32)])).astype(int)
@@ -58,6 +60,19 @@ def test_neighbours_reach_nine_tenths_with_exact_distances(spark, points):
     assert hits >= 0.9 * 600
 
 
+def test_blocks_follow_memory_and_tasks():
+    assert vectors.block_counts(0, 0, 0, 16) == (1, 1)
+    assert vectors.block_counts(50_000, 500, 64, 16) == (13, 1)
+    assert vectors.block_counts(10 ** 9, 10 ** 7, 64, 2000) == (15259, 153)
+
+
+def test_repeated_ids_are_rows_of_their_own(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [3.0, 0.0])], "vec_id bigint, embedding array<double>")
+    asked = F.col("id") == 0
+    assert ranked(topk.top_products(rows, asked, scale=1)) == [(0, 1, 3), (0, 1, 2)]
+    assert ranked(neighbours.nearest(rows, asked)) == [(0, 1, 1.0), (0, 1, 2.0)]
+
+
 def test_few_and_unusable_vectors(spark):
     rows = table(spark, [[1, 0], [0, 1], [0, 0]], [(3, None), (4, [NAN, 1.0])])
     assert ranked(neighbours.nearest(rows, F.col("id") >= 0)) == [(0, 1, 2 ** 0.5), (1, 0, 2 ** 0.5)]
