@@ -8,6 +8,8 @@ of the documents table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +21,37 @@ from stockrecon.llm.queries import TOXIC_SCORE, table
 from stockrecon.session import written
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """A stage whose working columns cannot clash with further columns of the documents.
+
+    Those columns have neutral names during the stage and come back unchanged.
+    """
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = docs.columns
+        neutral = docs.toDF(*[n if n in COLUMNS else f"_further_{i}" for i, n in enumerate(names)])
+        return stage(spark, neutral, sf_dir).toDF(*names)
+
+    return run
+
+
+@keeps_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is unlikely to be abusive, judged by all labelled documents."""
+    """Documents whose text is unlikely to be abusive, judged by all labelled documents.
+
+    Null and empty texts have nothing abusive and stay; copies of a text share their fate.
+    Without labels of both kinds every document stays.
+    """
     model = toxicity.learn(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return toxicity.score(docs, model, name="_score").where(F.col("_score") < TOXIC_SCORE).drop("_score")
 
 
+@keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
 
@@ -33,12 +60,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = simhash.near_duplicates(docs.where(F.col("doc_id").isNotNull()))
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     kept = (docs.join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
-            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
+            .dropDuplicates(["doc_id", "_text"]).select(docs.columns))
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
+@keeps_columns
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials in their text replaced by a mark."""
+    """All documents, with credentials in their text replaced by a mark.
+
+    Null and empty texts stay as they are, and repeated rows stay repeated.
+    """
     columns = docs.columns
     keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))  # ids may repeat
     found = secrets.find_secrets(keyed, "_row").where(F.size("spans") > 0).dropDuplicates(["_row"]).select("_row", F.col("spans").alias("_found"))
@@ -54,6 +85,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return joined.mapInArrow(run, docs.schema).withColumn("n_chars", F.length("text").cast("bigint")).select(columns)
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample of documents whose tokens are balanced by source, language and topic.
 
@@ -66,7 +98,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with what is needed to batch them."""
+    """Token ids of every document, with what is needed to batch them.
+
+    Null and empty texts have no ids; repeated rows get a row each.
+    """
     return (encoding.encode(docs).select("doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids"))
 
 
