@@ -125,6 +125,23 @@ def test_transfers_follow_the_order_of_warehouses(spark):
     assert {tuple(r) for r in got.collect()} == {("A", "w1", "w2", D(3)), ("A", "w1", "w3", D(2)), ("A", "w4", "w3", D(1)), ("B", "w1", "w2", D(2))}
 
 
+def test_movements_of_listed_skus_are_found_without_sorting_the_ledger(spark):
+    rows = made_up_moves(0, 300)
+    moves = spark.createDataFrame(rows, schemas.TABLES["movements"])
+    listed = spark.createDataFrame([("HOT",), ("HOT",), ("a",), ("B ",), ("B",), (None,)], "sku string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a list too long to send to every task
+    try:
+        found = ledger.filter_sku_table(moves, listed)
+        got = [r[0] for r in found.collect()]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found.columns == moves.columns
+    assert sorted(got) == sorted(r[0] for r in rows if r[2] in ("HOT", "B"))
+    assert "Sort" not in plan
+
+
 @pytest.mark.parametrize("table", ["movements", "causes"])
 def test_empty_tables_give_no_rows(spark, table):
     t = Tables(spark, os.path.join(data_root(), "sf0.001"))
