@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from stockrecon.llm.batches import append_columns
+from stockrecon.llm.batches import Step, append_steps
 from stockrecon.llm.byte_bpe import Vocabulary, as_bytes, chunks, vocabulary, vocabulary_path, whole_tokens
 from stockrecon.llm.decoding import text_decoder
 
@@ -112,6 +112,23 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def encoding_step(text: str = "text", ids: str = "ids", path: str | None = None) -> Step:
+    """What ``encode`` does, to be joined with other steps."""
+    path = vocabulary_path(path)
+    return Step(text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], lambda: text_encoder(path))
+
+
+def decoding_step(ids: str = "ids", text: str = "decoded", path: str | None = None) -> Step:
+    """What ``decode`` does, to be joined with other steps."""
+    path = vocabulary_path(path)
+
+    def make():
+        known = vocabulary(path)
+        return text_decoder({i: t.encode("latin-1") for t, i in known.ids.items()} | {i: t.encode() for t, i in known.special.items()})
+
+    return Step(ids, [T.StructField(text, T.StringType())], make)
+
+
 def encode(docs: DataFrame, text: str = "text", ids: str = "ids", path: str | None = None) -> DataFrame:
     """``docs`` with ``ids``, the tokens of every whole text under a byte-level vocabulary.
 
@@ -120,9 +137,7 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", path: str | No
     empty text has no tokens.  Repeated rows each keep their own ids; a column already
     named like ``ids`` is replaced.
     """
-    path = vocabulary_path(path)
-    return append_columns(docs, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))],
-                          lambda: text_encoder(path), SLICE_BYTES)
+    return append_steps(docs, [encoding_step(text, ids, path)], SLICE_BYTES)
 
 
 def decode(tokens: DataFrame, ids: str = "ids", text: str = "decoded", path: str | None = None) -> DataFrame:
@@ -131,10 +146,4 @@ def decode(tokens: DataFrame, ids: str = "ids", text: str = "decoded", path: str
     Bytes that are no valid UTF-8 become replacement characters, as for ids cut within
     a character.  Null ids decode to the empty text.
     """
-    path = vocabulary_path(path)
-
-    def make():
-        known = vocabulary(path)
-        return text_decoder({i: t.encode("latin-1") for t, i in known.ids.items()} | {i: t.encode() for t, i in known.special.items()})
-
-    return append_columns(tokens, ids, [T.StructField(text, T.StringType())], make)
+    return append_steps(tokens, [decoding_step(ids, text, path)])

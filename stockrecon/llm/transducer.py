@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from stockrecon.llm.batches import append_columns
+from stockrecon.llm.batches import Step, append_steps
 from stockrecon.llm.byte_bpe import chunks
 from stockrecon.llm.decoding import text_decoder
 
@@ -212,6 +212,19 @@ def text_encoder(path: str, pieces: str) -> TextEncoder:
     return TextEncoder(path, pieces)
 
 
+def encoding_step(text: str = "text", ids: str = "ids", path: str | None = None, pieces: str = PIECES) -> Step:
+    """What ``encode`` does, to be joined with other steps."""
+    path = ranks_path(path)
+    return Step(text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], lambda: text_encoder(path, pieces))
+
+
+def decoding_step(ids: str = "ids", text: str = "decoded", path: str | None = None) -> Step:
+    """What ``decode`` does, to be joined with other steps."""
+    path = ranks_path(path)
+    return Step(ids, [T.StructField(text, T.StringType())],
+                lambda: text_decoder({i: t for t, i in read_ranks(path).items()}))
+
+
 def encode(docs: DataFrame, text: str = "text", ids: str = "ids", path: str | None = None, pieces: str = PIECES) -> DataFrame:
     """``docs`` with ``ids``, the tokens of every whole text under a file of ranks.
 
@@ -220,13 +233,9 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", path: str | No
     special tokens.  A null or empty text has no tokens.  Repeated rows each keep their own
     ids; a column already named like ``ids`` is replaced.
     """
-    path = ranks_path(path)
-    return append_columns(docs, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], lambda: text_encoder(path, pieces))
+    return append_steps(docs, [encoding_step(text, ids, path, pieces)])
 
 
 def decode(tokens: DataFrame, ids: str = "ids", text: str = "decoded", path: str | None = None) -> DataFrame:
     """``tokens`` with ``text``, decoded from the ids; null ids give the empty text."""
-    path = ranks_path(path)
-
-    return append_columns(tokens, ids, [T.StructField(text, T.StringType())],
-                          lambda: text_decoder({i: t for t, i in read_ranks(path).items()}))
+    return append_steps(tokens, [decoding_step(ids, text, path)])

@@ -91,3 +91,11 @@ def test_token_digests_and_limits(spark, folder):
         assert encoded[i]["ids_sha256"] == digest(",".join(map(str, own)))
         assert encoded[i]["decoded_sha256"] == digest(library.decode(own, skip_special_tokens=False))
         assert counted[i]["n_bytes"] == len((TEXTS[i - 1] or "").encode())
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+@pytest.mark.parametrize("query", [queries.encode_documents, queries.encode_many_languages])
+def test_a_task_encodes_and_decodes_in_one_worker(spark, folder, query):
+    found = query(spark, folder)
+    assert {i: r["decoded_sha256"] for i, r in rows(found).items()} == {i: digest(t or "") for i, t in enumerate(TEXTS, 1)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
