@@ -8,9 +8,10 @@ common beginning stay on a stack, and only the new characters are looked at.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from struct import pack
 
 import numpy as np
@@ -22,8 +23,10 @@ from stockrecon.llm.batches import Step, append_steps
 from stockrecon.llm.byte_bpe import Vocabulary, as_bytes, chunks, vocabulary, vocabulary_path, whole_tokens
 from stockrecon.llm.decoding import text_decoder
 
-# chunks and pairs of tokens that a task remembers; it forgets them when there are more
+# chunks and pairs of tokens that a worker remembers; when there are more, it forgets the
+# pairs and all chunks but the first, which are the most common
 REMEMBERED = 400_000
+KEPT = 200_000
 # bytes of text encoded at once: the more words there are, the more beginnings they share
 SLICE_BYTES = 8 << 20
 # letters at a token's end by which the possible lengths of a last token are looked up
@@ -78,30 +81,36 @@ class TrieEncoder:
 
 
 class TextEncoder:
-    """Ids of whole texts; remembers the ids of chunks between texts."""
+    """Ids of whole texts; remembers the ids of chunks that came more than once."""
 
     def __init__(self, path: str):
         self.known = vocabulary(path)
         self.trie = TrieEncoder(self.known, whole_tokens(path))
         self.ids: dict[str, bytes] = {}  # as 32-bit numbers
 
-    def _learn(self, all_chunks: set[str]) -> None:
-        new = all_chunks.difference(self.ids)
-        if len(self.ids) + len(new) > REMEMBERED:
-            self.ids.clear()
-            new = all_chunks
-        words = [(c, [*map(as_bytes, self.known.words(c))]) for c in new]
-        encoded = {w: pack(f"{len(i)}i", *i) for w, i in self.trie.encode(chain.from_iterable(w for _, w in words))}
-        for c, w in words:
-            self.ids[c] = encoded[w[0]] if len(w) == 1 else b"".join(map(encoded.__getitem__, w))
+    def _learn(self, new: Iterable[str]) -> None:
+        ids = self.ids
+        words = {c: self.known.words(c) for c in new}
+        # a word may have come before as a chunk of its own
+        missing = {as_bytes(w): w for w in chain.from_iterable(words.values()) if w not in ids}
+        found = {missing[w]: pack(f"{len(i)}i", *i) for w, i in self.trie.encode(missing)}
+        for c, own in words.items():
+            ids[c] = b"".join([found.get(w) or ids[w] for w in own])
 
     def __call__(self, texts: list[str | None]) -> list[pa.Array]:
+        if len(self.ids) > REMEMBERED:
+            self.ids = dict(islice(self.ids.items(), KEPT))
         cut = [self.known.segments(text or "") for text in texts]
-        self._learn({c for segments in cut for s in segments[::2] for c in chunks(s)})
+        counts = Counter(chain.from_iterable(chunks(s) for segments in cut for s in segments[::2]))
+        new = [c for c in counts if c not in self.ids]
+        self._learn(new)
         out = []
         for segments in cut:
             out.append(b"".join(pack("i", self.known.special[s]) if i % 2 else b"".join(map(self.ids.__getitem__, chunks(s)))
                                 for i, s in enumerate(segments)))
+        for c in new:
+            if counts[c] == 1:
+                del self.ids[c]
         ends = np.cumsum([0, *map(len, out)]) // 4
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), dtype=np.int32)))]
 

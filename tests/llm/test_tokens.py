@@ -55,3 +55,13 @@ def test_vocabulary_strings_encode_like_the_library(library):
             pass
     got = encoder(texts)[0].to_pylist()
     assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_words_seen_once_are_forgotten_and_repeated_ones_kept(library, monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED", 6)
+    monkeypatch.setattr(encoding, "KEPT", 2)
+    encoder = encoding.TextEncoder(vocabulary_path())
+    assert encoder(["so so rareword, so so"])[0].to_pylist() == [library.encode("so so rareword, so so").ids]
+    assert [*encoder.ids] == [" so"]
+    for text in TEXTS * 2:
+        assert encoder([text])[0].to_pylist() == [library.encode(text or "", add_special_tokens=False).ids]
