@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stockrecon.llm import repeats
 from tests.llm.rows import documents, odd_texts, prose
@@ -45,3 +46,23 @@ def test_empty_table_and_repeated_rows(spark):
     docs = documents(spark, [prose(3, 100)])
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
     assert [r["kept"] for r in repeats.remove_repeats(docs.union(docs)).collect()] == [b"", b""]
+
+
+def test_rows_of_a_very_common_passage_go_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARE", 20)
+    shared = prose(13, 120)[:600]
+    texts = [f"{i:06d}{shared}" for i in range(300)]
+    # small tables would be joined without a shuffle, or in one partition
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        repeats.checkpoint_root(spark)
+        docs = documents(spark, texts).select(F.col("doc_id").alias("k1"), F.lit(0).alias("k2"), "text")
+        found = repeats.repeated_windows(docs, 400).groupBy("lo", "hi", F.spark_partition_id().alias("task")).count()
+        assert found.agg(F.max("count")).first()[0] < 150
+        assert removed(spark, texts, 400) == plain(texts, 400)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
